@@ -73,9 +73,14 @@ def distinct_rows(df: DataFrame, digest_columns: Iterable[str] = ()) -> DataFram
     return keyed.distinct().drop(*digest_columns)
 
 
-def restrict_to_runs(table: DataFrame, runs: DataFrame) -> DataFrame:
-    """Keep the rows whose ``(course_id, run_id)`` is one of ``runs``."""
-    keys = broadcast_if_bounded(runs.select("course_id", "run_id"))
+def restrict_to_runs(table: DataFrame, runs: DataFrame, checked: bool = False) -> DataFrame:
+    """Keep the rows whose ``(course_id, run_id)`` is one of ``runs``.
+
+    ``checked`` says the caller already bounded (and marked) the runs table.
+    """
+    keys = runs.select("course_id", "run_id")
+    if not checked:
+        keys = broadcast_if_bounded(keys)
     return table.join(keys, ["course_id", "run_id"], "left_semi").select(*table.columns)
 
 

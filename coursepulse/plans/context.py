@@ -7,7 +7,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from coursepulse.functions.columns import DEFAULT_SECRET
-from coursepulse.operators.current import WIDE_TEXT_COLUMNS, current_rows, current_runs
+from coursepulse.functions.joins import broadcast_if_bounded
+from coursepulse.operators.current import (WIDE_TEXT_COLUMNS, current_runs, distinct_rows,
+                                           restrict_to_runs)
 from coursepulse.operators.features import student_features
 from coursepulse.sources.tables import Tables
 
@@ -23,8 +25,13 @@ class CourseData:
 
     @cached_property
     def runs(self) -> DataFrame:
-        """Current run of each course (one row per course)."""
-        return current_runs(self.tables.extraction_runs)
+        """Current run of each course (one row per course), size-checked once.
+
+        The table is cached because every staged table is filtered by it; it
+        holds one short row per course.
+        """
+        runs = current_runs(self.tables.extraction_runs).cache()
+        return broadcast_if_bounded(runs)
 
     def current(self, name: str) -> DataFrame:
         """Distinct rows of a staged table that belong to the current runs.
@@ -32,11 +39,12 @@ class CourseData:
         Long texts of forum posts take part in the copy check only through a
         digest and are not returned.
         """
-        return current_rows(self.tables.read(name), self.runs, WIDE_TEXT_COLUMNS.get(name, ()))
+        return distinct_rows(restrict_to_runs(self.tables.read(name), self.runs, checked=True),
+                             WIDE_TEXT_COLUMNS.get(name, ()))
 
     def current_full(self, name: str) -> DataFrame:
         """Like :meth:`current`, keeping every column."""
-        return current_rows(self.tables.read(name), self.runs)
+        return distinct_rows(restrict_to_runs(self.tables.read(name), self.runs, checked=True))
 
     def features(self) -> DataFrame:
         """The feature table over current activity."""

@@ -33,7 +33,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        return round(value, 6)
+        return value
     if hasattr(value, "item") and not isinstance(value, (str, bytes)):
         try:
             return _norm(value.item())
@@ -44,7 +44,7 @@ def _norm(value):
     try:
         import decimal
         if isinstance(value, decimal.Decimal):
-            return round(float(value), 6)
+            return float(value)
     except ImportError:
         pass
     if value is pd.NaT:
@@ -57,7 +57,19 @@ def rows_of(frame: pd.DataFrame, columns) -> list[tuple]:
     for rec in frame[list(columns)].itertuples(index=False):
         out.append(tuple(_norm(None if (not isinstance(v, (list, dict, str)) and pd.isna(v)) else v)
                          for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple((x is None, _sort_text(x)) for x in r))
+
+
+def _sort_text(value) -> str:
+    if isinstance(value, float):
+        return f"{value:.6g}"
+    return str(value)
+
+
+def _same(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, (float, int)) or isinstance(y, float) and isinstance(x, int):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    return x == y
 
 
 def assert_same_rows(spark_df, root: str, sql: str) -> int:
@@ -68,5 +80,5 @@ def assert_same_rows(spark_df, root: str, sql: str) -> int:
     a, b = rows_of(got, got.columns), rows_of(expected, expected.columns)
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
-        assert x == y, (x, y)
+        assert len(x) == len(y) and all(_same(u, v) for u, v in zip(x, y)), (x, y)
     return len(a)
