@@ -65,7 +65,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/coursepulse/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of ``df`` (survives the loss of executors)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
+
+    The result survives the loss of executors and has a one-step lineage.  It is
+    computed once (an RDD checkpoint would compute it a second time to write it)
+    and later reads benefit from column pruning.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
