@@ -87,3 +87,33 @@ def restrict_to_runs(table: DataFrame, runs: DataFrame, checked: bool = False) -
 def current_rows(table: DataFrame, runs: DataFrame, digest_columns: Iterable[str] = ()) -> DataFrame:
     """Distinct rows of ``table`` that belong to the courses' current runs."""
     return distinct_rows(restrict_to_runs(table, runs), digest_columns)
+
+
+def interrupted_runs(extraction_runs: DataFrame) -> DataFrame:
+    """Courses whose newest extraction (latest start, ties to the larger id) did not complete.
+
+    Returns ``course_id, open_run_id, open_status, last_complete_run_id,
+    last_complete_finished_at``; the last two are NULL without a complete run.
+    """
+    newest = (extraction_runs.groupBy("course_id")
+              .agg(F.max(F.struct("started_at", "run_id", "status")).alias("n"))
+              .where(F.col("n.status") != F.lit("complete"))
+              .select("course_id", F.col("n.run_id").alias("open_run_id"),
+                      F.col("n.status").alias("open_status")))
+    done = current_runs(extraction_runs).select(
+        "course_id", F.col("run_id").alias("last_complete_run_id"),
+        F.col("finished_at").alias("last_complete_finished_at"))
+    return newest.join(done, "course_id", "left")
+
+
+RESUME_INTERRUPTED_RUNS_SQL = "WITH" + CURRENT_RUNS_SQL + """,
+newest AS (
+  SELECT course_id, run_id, status FROM (
+    SELECT course_id, run_id, status,
+           row_number() OVER (PARTITION BY course_id ORDER BY started_at DESC, run_id DESC) AS rn
+    FROM extraction_runs) t WHERE rn = 1)
+SELECT n.course_id, n.run_id AS open_run_id, n.status AS open_status,
+       c.run_id AS last_complete_run_id, c.finished_at AS last_complete_finished_at
+FROM newest n LEFT JOIN cur c USING (course_id)
+WHERE n.status IS DISTINCT FROM 'complete'
+"""
