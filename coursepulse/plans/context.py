@@ -17,11 +17,15 @@ from coursepulse.sources.tables import Tables
 class CourseData:
     """Lazily built current activity of every course below one tables root."""
 
-    def __init__(self, spark: SparkSession, root: str, secret: str = DEFAULT_SECRET):
+    def __init__(self, spark: SparkSession, root: str, secret: str = DEFAULT_SECRET,
+                 runs: DataFrame | None = None):
+        """``runs`` (``course_id, run_id``) overrides the current runs, e.g. to
+        rebuild only the courses that received a new complete run."""
         self.spark = spark
         self.root = root
         self.secret = secret
         self.tables = Tables(spark, root)
+        self._given_runs = runs
 
     @cached_property
     def runs(self) -> DataFrame:
@@ -30,7 +34,8 @@ class CourseData:
         The table is cached because every staged table is filtered by it; it
         holds one short row per course.
         """
-        runs = current_runs(self.tables.extraction_runs).cache()
+        runs = (self._given_runs if self._given_runs is not None
+                else current_runs(self.tables.extraction_runs)).cache()
         return broadcast_if_bounded(runs)
 
     def current(self, name: str) -> DataFrame:
