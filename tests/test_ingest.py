@@ -24,3 +24,37 @@ CASES = [
 def test_matches_sql(spark, scale, job, sql):
     root = data_root(scale)
     assert_same_rows(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_crawl_requests_exactly_what_was_landed(spark, scale):
+    """Deriving each level's requests from the landed replies of the level
+    before finds every landed request of the crawled functions, and each gets
+    its latest good reply."""
+    from pyspark.sql import functions as F
+
+    from coursepulse.sources import api
+
+    root = data_root(scale)
+    crawled = jobs.fetch_api_responses(spark, root).cache()
+    functions = [r.function for r in crawled.select("function").distinct().collect()]
+    good = {r.call_id for r in crawled.where(api.good_reply()).select("call_id").collect()}
+    latest = jobs.latest_api_responses(spark, root).where(F.col("function").isin(functions))
+    assert good == {r.call_id for r in latest.select("call_id").collect()}
+    # Requests are unique within a run.
+    keyed = crawled.select("run_id", "function", F.array_sort(F.map_entries("params")).alias("p"))
+    assert keyed.count() == keyed.distinct().count()
+
+
+def test_form_body_encodes_request_parameters():
+    from urllib.parse import parse_qs
+
+    from coursepulse.sources.webservice import form_body
+
+    # The token is made up for the test.
+    body = form_body("mod_assign_get_submissions",
+                     {"assignmentids[0]": "7", "assignmentids[1]": "9"}, "made-up-token")
+    fields = parse_qs(body.decode())
+    assert fields == {"assignmentids[0]": ["7"], "assignmentids[1]": ["9"],
+                      "wstoken": ["made-up-token"], "moodlewsrestformat": ["json"],
+                      "wsfunction": ["mod_assign_get_submissions"]}
