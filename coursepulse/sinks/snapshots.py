@@ -53,7 +53,7 @@ def write_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = No
     path = new_snapshot_path(root)
     writer = df.write.mode("errorifexists")
     if partition_by:
-        df = df.repartition(*partition_by)
+        df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists").partitionBy(*partition_by)
     writer.parquet(path)
     return path

@@ -11,16 +11,21 @@ loses the batch; ``call_id`` is left NULL for the landing job to number.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from coursepulse.sources.crawl import REPLY_COLUMNS
 
+# Python workers run this module's functions without importing the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ENDPOINT = "/webservice/rest/server.php"
 
 REPLY_SCHEMA = ("run_id bigint, course_id bigint, function string, "
