@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+from coursepulse.operators.features import ANALYSED_FEATURES
 from coursepulse.operators.tree import grow_trees
 
 FEATURES = ["assignments_submitted", "submissions_late", "posts_created"]
@@ -88,3 +89,41 @@ def test_grouped_trees_match_exhaustive_search(spark):
     leaf_of = {(r.course_id, r.student_id): r.node_id for r in leaves.collect()}
     assert len(leaf_of) == len(students)
     assert all(got[(c, n)][1] is None for (c, _), n in leaf_of.items())
+
+
+def _check_kmeans_laws(clustered, z):
+    """k-means fixed point, better than one cluster, cluster 0 has the smaller mean."""
+    points = z.pivot_table(index=["course_id", "student_id"], columns="feature", values="z")
+    labels = clustered.set_index(["course_id", "student_id"])["cluster"]
+    for course, x in points.groupby(level=0):
+        x = x.dropna(axis=1, how="all")
+        cl = labels.loc[x.index]
+        if x.drop_duplicates().shape[0] < 2:
+            assert (cl == 0).all()
+            continue
+        assert set(cl) == {0, 1}, course
+        m0, m1 = x[cl == 0].mean(), x[cl == 1].mean()
+        d0 = ((x - m0) ** 2).sum(axis=1)
+        d1 = ((x - m1) ** 2).sum(axis=1)
+        own = d0.where(cl == 0, d1)
+        other = d1.where(cl == 0, d0)
+        assert (own <= other + 1e-9).all(), course
+        one = ((x - x.mean()) ** 2).to_numpy().sum()
+        assert own.sum() < one - 1e-12, course
+        diff = (m0 - m1)[(m0 - m1).abs() > 1e-12]
+        first = [c for c in ANALYSED_FEATURES if c in diff.index]
+        assert not first or diff[first[0]] < 0, course
+
+
+def test_course_clusters_obey_kmeans_laws(spark):
+    from coursepulse.plans.analysis import BY_COURSE, course_features
+    from coursepulse.plans.models import clusters_of
+    from oracle import data_root
+    for scale in ("odd", "sf0.001"):
+        features = course_features(spark, data_root(scale))
+        clustered, _, z = clusters_of(features, BY_COURSE)
+        feature_cols = [c for c in features.columns]
+        assert clustered.select(*feature_cols).exceptAll(features).count() == 0
+        assert features.exceptAll(clustered.select(*feature_cols)).count() == 0
+        _check_kmeans_laws(clustered.select("course_id", "student_id", "cluster").toPandas(),
+                           z.select("course_id", "student_id", "feature", "z").toPandas())
