@@ -4,7 +4,8 @@ All courses are clustered together, one Lloyd (1982) round per Spark job:
 
 * points are ``(group..., student_id, x array<double>)`` in standardised units;
 * each start of each group has a centre row ``(group..., start, c0, c1)``; the
-  centre table has a few rows per group and is broadcast behind a size check;
+  centre table has a few rows per group and is broadcast behind a size check
+  made once, since every round keeps the same rows;
 * assignment uses JVM higher-order functions (no Python), and new centres are
   per-coordinate averages, which Spark pre-aggregates in every task before the
   shuffle, so a course with millions of students costs a few partial rows;
@@ -22,7 +23,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from coursepulse.functions.joins import broadcast_if_bounded
 from coursepulse.operators.prepare import feature_position
 from coursepulse.session import cut_lineage
 
@@ -31,6 +31,10 @@ DEFAULT_STARTS = 4
 DEFAULT_MAX_ROUNDS = 100
 TOLERANCE = 1e-12
 
+#: Largest centre table that is broadcast.  A centre row holds two 12-number
+#: arrays and its keys (about 250 bytes), so the bound keeps it near 50 MB.
+CENTRE_BROADCAST_ROWS = 200_000
+
 
 def squared_distance(x: Column, c: Column) -> Column:
     """Squared Euclidean distance of two equally long arrays."""
@@ -100,8 +104,15 @@ def kmeans2(points: DataFrame, by: list[str], starts: int = DEFAULT_STARTS, seed
     centres = cut_lineage(initial_centres(points, by, starts, seed))
     multi = points.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
     keys = [*by, "start"]
+    # Every round keeps one centre row per group and start, so the size check
+    # made here holds for all rounds.
+    bounded = centres.limit(CENTRE_BROADCAST_ROWS + 1).count() <= CENTRE_BROADCAST_ROWS
+
+    def side(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if bounded else table
+
     for _ in range(max_rounds):
-        assigned = _assign(multi, broadcast_if_bounded(centres), by)
+        assigned = _assign(multi, side(centres), by)
         moved = _centres_from(assigned, by, dims)
         # A start whose second centre is NULL has one distinct point and stays.
         updated = (centres.alias("o").join(moved.alias("n"), keys, "left")
@@ -119,7 +130,7 @@ def kmeans2(points: DataFrame, by: list[str], starts: int = DEFAULT_STARTS, seed
         centres = updated.drop("_shift")
         if still_moving == 0:
             break
-    final = _assign(multi, broadcast_if_bounded(centres), by)
+    final = _assign(multi, side(centres), by)
     cost = final.groupBy(*keys).agg(F.sum("d2").alias("_cost"))
     best = cost.groupBy(*by).agg(F.min_by("start", F.struct("_cost", "start")).alias("start"))
     chosen = final.join(best, keys, "left_semi")
