@@ -3,12 +3,11 @@
 Jobs that iterate (k-means, tree growing) or publish tables need a folder that
 every executor can reach.  The folder is the one the cluster names in
 ``spark.checkpoint.dir``; only a local session without that setting gets a
-private folder, because then driver and executors share one machine.
+folder of its own below the warehouse.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +39,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's reliable checkpoint folder, configuring it if needed.
 
     The value of ``spark.checkpoint.dir`` wins.  Without it, a local session
-    gets a fresh private folder; a cluster session raises, since a folder local
-    to the driver would not be visible to the executors.
+    gets a fresh folder below ``spark.sql.warehouse.dir``; a cluster session
+    raises, since its tables need a folder that the cluster has named.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,7 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
     elif sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="coursepulse-checkpoints-"))
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(f"{warehouse}/checkpoints-{uuid.uuid4().hex}")
     else:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
