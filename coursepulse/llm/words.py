@@ -122,3 +122,22 @@ def windows(hashes: np.ndarray, offsets: np.ndarray,
     text = np.repeat(np.arange(len(counts)), np.diff(offsets))
     inside = text[:n] == text[width - 1:]
     return mix(joined[inside]), np.concatenate([[0], np.cumsum(counts)])
+
+
+def distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The different words of some texts, as written.
+
+    Returns them, the number of each word of the texts in order, and each text's first
+    word (one offset more than texts).  A null has no words.
+    """
+    pieces = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
+    coded = pieces.flatten().dictionary_encode()
+    codes = coded.indices.to_numpy()
+    offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(pieces).to_numpy())])
+    written = pc.binary_length(coded.dictionary).to_numpy() > 0
+    if written.all():
+        return coded.dictionary, codes, offsets
+    kept = written[codes]  # blanks at either end of a text leave an empty word
+    before = np.concatenate([[0], np.cumsum(kept)])
+    renumbered = np.cumsum(written) - 1
+    return coded.dictionary.filter(pa.array(written)), renumbered[codes[kept]], before[offsets]
