@@ -13,8 +13,8 @@ pivots are therefore the shingles themselves, each taken as a set of one:
    below by the triangle inequality and rule out nearly all far pairs; the rest is
    counted exactly on whole sets.
 3. Members that are linked already, directly or through others, need no comparison.
-   Regions in which unlinked members remain are joined again with more pivots, small
-   ones with every member as a pivot, until nothing is left to compare.
+   A region with several groups left is joined again, now with every member outside its
+   largest group as a pivot, after which no pair is left to compare.
 
 Documents with equal sets are one node, so copies are never compared.
 """
@@ -26,9 +26,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import ArrayType, BooleanType, LongType
 
 from coursepulse.llm.words import text_slices, windows, word_hashes
 from coursepulse.operators.components import connected_components
@@ -36,8 +37,8 @@ from coursepulse.session import cut_lineage
 
 #: Words of a shingle, and the least similarity in percent.
 WIDTH, PERCENT = 5, 80
-#: Regions of up to so many members compare all that are not linked yet.
-SMALL_REGION = 16
+#: Members of a region that one row compares with another, on average.
+BLOCK = 64
 #: Counters for shingle frequencies, and how many frequent ones are told to all tasks.
 #: They set the order of the shingles only: any order gives the same links.
 COUNTERS, FREQUENT = 1 << 22, 500_000
@@ -214,74 +215,112 @@ def _both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
-def linked_pairs(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of the pairs (``a``, ``b``, ``total`` elements) that are near enough, exactly."""
-    near = cut_lineage(_both(pairs, nodes, "sketch").where(
-        _near_sketches("sketch_a", "sketch_b", "total")).select("a", "b"), "near-sketches")
-    if near.isEmpty():
-        return near
-    needed = near.select(F.col("a").alias("node")).unionAll(near.select("b")).distinct()
+def linked_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the pairs (``a``, ``b``) that are near enough, counted on whole sets."""
+    if pairs.isEmpty():
+        return pairs
+    needed = pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).distinct()
     sets = cut_lineage(sets_of(needed, texts), "shingle-sets")
-    return cut_lineage(_both(near, sets, "shingles").where(
+    return cut_lineage(_both(pairs, sets, "shingles").where(
         _near_sets("shingles_a", "shingles_b")).select("a", "b"), "links")
 
 
-def pairs_with_pivots(members: DataFrame, level: int) -> tuple[DataFrame, DataFrame]:
-    """Members of each region beside its pivots, if their sizes allow a link; and the pivots.
+def _sizes_allow(left: Column, right: Column) -> Column:
+    """Whether sets of these sizes can be near enough: sizes differ by no more than sets do."""
+    return F.abs(left - right) * (100 + PERCENT) <= (left + right) * (100 - PERCENT)
 
-    One pivot per region at first; later small regions use every member, others four
-    times as many as before.  Members with one ``root`` are linked already.
-    """
-    share = F.lit(0) if level == 0 else F.when(
-        F.col("members") <= SMALL_REGION, F.col("node")).otherwise(
-        F.pmod(F.xxhash64("node"), F.lit(4 ** level)))
-    pivots = members.groupBy("region", share.alias("share")).agg(
-        F.max(F.struct("shared", "n", "node", "root")).alias("pivot")).select("region", "pivot.*")
-    pivots = pivots.select("region", F.col("n").alias("pivot_n"), F.col("node").alias("pivot"),
-                           F.col("root").alias("pivot_root"))
-    sizes = F.abs(F.col("n") - F.col("pivot_n")) * (100 + PERCENT) <= (
-        F.col("n") + F.col("pivot_n")) * (100 - PERCENT)
+
+def pairs_with_pivots(members: DataFrame) -> DataFrame:
+    """Each region's members beside its pivot, the one that shares most with others."""
+    pivots = members.groupBy("region").agg(F.max(F.struct("shared", "n", "node")).alias("pivot"))
+    pivot, n = F.col("pivot.node"), F.col("pivot.n")
     return members.join(pivots, "region").where(
-        sizes & (F.col("root") != F.col("pivot_root"))).select(
-        F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"),
-        (F.col("n") + F.col("pivot_n")).alias("total")), pivots
+        (F.col("node") != pivot) & _sizes_allow(F.col("n"), n)).select(
+        F.least("node", pivot).alias("a"), F.greatest("node", pivot).alias("b"),
+        (F.col("n") + n).alias("total"))
+
+
+def pairs_between_groups(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Near pairs, by size and sketch, of members of one region that have different roots.
+
+    One of the two is outside the region's largest group.  Those outsiders are packed
+    into blocks, and every member is compared with whole blocks.
+    """
+    groups = members.groupBy("region", "root").agg(F.count("*").alias("size"))
+    regions = groups.groupBy("region").agg(
+        F.max(F.struct("size", "root"))["root"].alias("main"), F.sum("size").alias("members"),
+        F.max("size").alias("largest")).where("members > largest")
+    rest = cut_lineage(members.join(regions, "region").join(nodes, "node").select(
+        "region", "node", "n", "root", "sketch", (F.col("root") != F.col("main")).alias("outside"),
+        F.ceil((F.col("members") - F.col("largest")) / BLOCK).alias("blocks")), "open-regions")
+    blocks = (rest.where("outside")
+              .groupBy("region", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"))
+              .agg(F.collect_list(F.struct("node", "n", "root", "sketch")).alias("others")))
+    near = _near_others("node", "n", "root", "sketch", "others")
+    return rest.join(blocks, "region").select("node", F.explode(near).alias("other")).select(
+        F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+
+
+@F.arrow_udf(ArrayType(LongType()))
+def _near_others(node: pa.Array, n: pa.Array, root: pa.Array, sketch: pa.Array,
+                 others: pa.Array) -> pa.Array:
+    rows = np.repeat(np.arange(len(node)), pc.list_value_length(others).to_numpy())
+    each = others.flatten()
+    sizes, other_sizes = n.to_numpy()[rows], each.field("n").to_numpy()
+    allowed = (sizes + other_sizes) * (100 - PERCENT) // (100 + PERCENT)
+    maybe = np.flatnonzero((root.to_numpy()[rows] != each.field("root").to_numpy())
+                           & (np.abs(sizes - other_sizes) <= allowed))
+    own, theirs = _heads(sketch), _heads(each.field("sketch"))
+    differ = np.bitwise_count(own[rows[maybe]] ^ theirs[maybe])
+    maybe = maybe[differ <= allowed[maybe]]
+    picked = pa.array(maybe)
+    near = [sketch_difference(a, b) <= most for a, b, most in zip(
+        sketch.take(pa.array(rows[maybe])).to_pylist(),
+        each.field("sketch").take(picked).to_pylist(), allowed[maybe].tolist())]
+    maybe = maybe[np.array(near, bool)]
+    counts = np.bincount(rows[maybe], minlength=len(node))
+    return pa.ListArray.from_arrays(
+        pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()),
+        each.field("node").take(pa.array(maybe)))
+
+
+def _heads(sketches: pa.Array) -> np.ndarray:
+    """The sketches folded to 64 bits, which rule out most pairs of short texts at once."""
+    data = sketches.cast(pa.large_binary())
+    offsets = np.frombuffer(data.buffers()[1], np.int64)[data.offset:data.offset + len(data) + 1]
+    if not len(data):
+        return np.zeros(0, np.uint64)
+    words = np.frombuffer(data.buffers()[2], np.uint64, (offsets[-1] - offsets[0]) // 8, offsets[0])
+    return np.bitwise_xor.reduceat(words, (offsets[:-1] - offsets[0]) // 8)
 
 
 def link_nodes(described: DataFrame, texts: DataFrame) -> DataFrame:
     """``node`` and ``root`` of every node that has links."""
-    spark = described.sparkSession
     entries = described.where("regions is not null").select(
         "node", "n", F.explode("regions").alias("region"))
-    shared_regions = entries.groupBy("region").agg(
-        F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
-    members = cut_lineage(entries.join(shared_regions, "region", "left_semi").distinct(), "regions")
+    common = cut_lineage(
+        entries.groupBy("region").agg(
+            F.min("node").alias("a"), F.max("node").alias("b"), F.min("n").alias("least"),
+            F.max("n").alias("most"), F.count("*").alias("entries"))
+        .where((F.col("a") != F.col("b")) & (
+            (F.col("entries") > 2) | _sizes_allow(F.col("least"), F.col("most")))), "regions")
+    couples = common.where("entries = 2").select(
+        "a", "b", (F.col("least") + F.col("most")).alias("total"))
+    members = cut_lineage(entries.join(common.where("entries > 2"), "region", "left_semi")
+                          .distinct(), "members")
     nodes = cut_lineage(described.where("regions is not null").select("node", "sketch")
                         .dropDuplicates(["node"]), "nodes")
     shared = members.groupBy("node").agg((F.count("*") / F.max("n")).alias("shared"))
-    members = members.join(shared, "node").withColumns(
-        {"root": F.col("node"), "members": F.lit(0).cast("long")})
-
-    links = spark.createDataFrame([], "a long, b long")
-    roots = spark.createDataFrame([], "node long, root long")
-    level = 0
-    while True:
-        members = cut_lineage(members, "members")
-        if members.isEmpty():
-            return roots
-        pairs, pivots = pairs_with_pivots(members, level)
-        found = linked_pairs(pairs.distinct(), nodes, texts)
-        if not found.isEmpty():
-            links = links.unionAll(found)
-            roots = connected_components(links)
-        left = (members.join(pivots.select("region", F.col("pivot").alias("node")),
-                             ["region", "node"], "left_anti")
-                .drop("root", "members").join(roots, "node", "left")
-                .withColumn("root", F.coalesce("root", "node")))
-        open_regions = left.groupBy("region").agg(
-            F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("members")
-        ).where("low <> high").select("region", "members")
-        members = left.join(open_regions, "region")
-        level += 1
+    members = members.join(shared, "node")
+
+    near = cut_lineage(_both(pairs_with_pivots(members).unionAll(couples).distinct(), nodes, "sketch")
+                       .where(_near_sketches("sketch_a", "sketch_b", "total")).select("a", "b"),
+                       "near-pivots")
+    links = linked_pairs(near, texts)
+    roots = connected_components(links)
+    left = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    more = linked_pairs(cut_lineage(pairs_between_groups(left, nodes), "near-groups"), texts)
+    return roots if more.isEmpty() else connected_components(links.unionAll(more))
 
 
 def find_groups(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
