@@ -49,11 +49,13 @@ class WordEncoder:
 
     Blanks always part tokens, so a text's ids are those of its words in a row.  The
     same holds between a letter and ASCII punctuation at a word's end, apostrophes
-    aside, which leaves fewer different words.
+    aside, which leaves fewer different words.  Special tokens' names in a text are
+    ordinary text, so no text can forge a document's end.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
         names = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(names.values()) + 1, bool)
         self.ends_word[[i for name, i in names.items() if name.endswith("</w>")]] = True
