@@ -59,9 +59,29 @@ def param(name: str, cast: str | None = "bigint") -> Column:
     return value.try_cast(cast) if cast else value
 
 
+#: Bodies from this size on may be too large for the JSON parser.
+LARGE_BODY = 16 << 20
+
+
+def parsed_body() -> Column:
+    """The body as a variant; NULL when it is not one whole JSON value.
+
+    The parser stops after a first value, so the body must also parse as an element of
+    a list and as a field, which text behind it would spoil.  A large body that does
+    not parse raises an error, since its size may be the reason.
+    """
+    parsed = F.try_parse_json("body")
+    whole = (parsed.isNotNull() & F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), "body", F.lit("}"))).isNotNull())
+    return F.when(whole, parsed).when(
+        F.octet_length("body") >= LARGE_BODY,
+        F.raise_error(F.concat(F.lit("too large to parse: body of call "), "call_id"))
+        .cast("string").try_cast("variant"))
+
+
 def good_reply() -> Column:
     """True for a transport success whose body is JSON without a raised exception."""
-    parsed = F.try_parse_json(F.col("body"))
+    parsed = parsed_body()
     exc = F.try_variant_get(parsed, "$.exception", "variant")
     kind = F.schema_of_variant(exc)
     quiet = (exc.isNull() | F.is_variant_null(exc)
@@ -72,7 +92,11 @@ def good_reply() -> Column:
 
 
 def classify_replies(responses: DataFrame) -> DataFrame:
-    """Every landed reply with ``ok`` (good or failed)."""
+    """Every landed reply with ``ok`` (good or failed).
+
+    Objects may repeat a key, as JSON allows; the session's variant parser is set to that.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return responses.withColumn("ok", good_reply())
 
 
@@ -228,12 +252,12 @@ def parse_grade_items(latest: DataFrame) -> DataFrame:
                     F.col("g.grademax").alias("max_grade")))
 
 
-def flatten_bodies(good: DataFrame, max_depth: int = 64) -> DataFrame:
+def flatten_bodies(good: DataFrame) -> DataFrame:
     """``(call_id, path, value)`` per JSON leaf of each body.
 
     Paths follow the request-parameter encoding: a top-level key bare, nested
     keys and list positions in brackets (``a[0][id]``; a top-level list starts
-    ``[0]``).  Strings lose their quotes, other leaves keep their JSON text and
+    ``[0]``); a body that is one value has an empty path.  Strings lose their quotes, other leaves keep their JSON text and
     JSON null gives NULL; empty lists and objects give no row.  Each nesting
     level is one ``variant_explode`` step over the whole table.
     """
@@ -241,7 +265,7 @@ def flatten_bodies(good: DataFrame, max_depth: int = 64) -> DataFrame:
     frontier = good.select("call_id", F.lit("").alias("path"),
                            F.try_parse_json("body").alias("v"))
     leaves = []
-    for _ in range(max_depth):
+    while True:
         kind = F.schema_of_variant("v")
         is_container = kind.startswith("OBJECT") | kind.startswith("ARRAY")
         leaves.append(frontier.where(~is_container).select(
@@ -263,4 +287,4 @@ def flatten_bodies(good: DataFrame, max_depth: int = 64) -> DataFrame:
     out = leaves[0]
     for part in leaves[1:]:
         out = out.unionByName(part)
-    return out.where(F.col("path") != "")
+    return out
