@@ -26,10 +26,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from coursepulse.operators.prepare import feature_position
 from coursepulse.session import cut_lineage
 
-#: Starts per group, Lloyd rounds at most, and the centre-movement tolerance.
+#: Starts per group.
 DEFAULT_STARTS = 4
-DEFAULT_MAX_ROUNDS = 100
-TOLERANCE = 1e-12
 
 #: Largest centre table that is broadcast.  A centre row holds two 12-number
 #: arrays and its keys (about 250 bytes), so the bound keeps it near 50 MB.
@@ -83,21 +81,25 @@ def _assign(points: DataFrame, centres: DataFrame, by: list[str]) -> DataFrame:
 
 
 def _centres_from(assigned: DataFrame, by: list[str], dims: int) -> DataFrame:
-    """Means of the assigned points per start and cluster, back as ``c0, c1`` arrays."""
+    """Means of the assigned points per start and cluster, back as ``c0, c1`` arrays, and
+    ``members``, a checksum of who is in which cluster."""
     means = assigned.groupBy(*by, "start", "cluster").agg(
+        F.bit_xor(F.xxhash64("student_id", "cluster")).alias("_members"),
         *[F.avg(F.get(F.col("x"), i)).alias(f"_m{i}") for i in range(dims)])
     vec = F.filter(F.array(*[F.col(f"_m{i}") for i in range(dims)]), lambda v: v.isNotNull())
-    means = means.select(*by, "start", "cluster", vec.alias("c"))
+    means = means.select(*by, "start", "cluster", "_members", vec.alias("c"))
     return (means.groupBy(*by, "start").agg(
+        F.bit_xor("_members").alias("members"),
         F.max(F.when(F.col("cluster") == 0, F.col("c"))).alias("c0"),
         F.max(F.when(F.col("cluster") == 1, F.col("c"))).alias("c1")))
 
 
-def kmeans2(points: DataFrame, by: list[str], starts: int = DEFAULT_STARTS, seed: int = 7,
-            max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def kmeans2(points: DataFrame, by: list[str], starts: int = DEFAULT_STARTS,
+            seed: int = 7) -> DataFrame:
     """Cluster each group's points into two; returns ``(by..., student_id, cluster)``.
 
-    Groups with fewer than two distinct points get cluster 0 for all rows.
+    Groups with fewer than two distinct points get cluster 0 for all rows.  The rounds
+    end when no student changes cluster.
     """
     dims = 12
     points = cut_lineage(points)
@@ -111,25 +113,22 @@ def kmeans2(points: DataFrame, by: list[str], starts: int = DEFAULT_STARTS, seed
     def side(table: DataFrame) -> DataFrame:
         return F.broadcast(table) if bounded else table
 
-    for _ in range(max_rounds):
-        assigned = _assign(multi, side(centres), by)
-        moved = _centres_from(assigned, by, dims)
+    centres = centres.withColumn("members", F.lit(None).cast("bigint"))
+    moving = True
+    while moving:
+        moved = _centres_from(_assign(multi, side(centres.drop("members")), by), by, dims)
         # A start whose second centre is NULL has one distinct point and stays.
-        updated = (centres.alias("o").join(moved.alias("n"), keys, "left")
-                   .select(*keys,
-                           F.coalesce(F.col("n.c0"), F.col("o.c0")).alias("c0"),
-                           F.when(F.col("o.c1").isNotNull(), F.coalesce(F.col("n.c1"), F.col("o.c1")))
-                           .alias("c1"),
-                           F.greatest(squared_distance(F.col("o.c0"), F.coalesce(F.col("n.c0"),
-                                                                                  F.col("o.c0"))),
-                                      F.coalesce(squared_distance(F.col("o.c1"),
-                                                                  F.col("n.c1")), F.lit(0.0)))
-                           .alias("_shift")))
-        updated = cut_lineage(updated)
-        still_moving = updated.where(F.col("_shift") > TOLERANCE).limit(1).count()
-        centres = updated.drop("_shift")
-        if still_moving == 0:
-            break
+        updated = cut_lineage(
+            centres.alias("o").join(moved.alias("n"), keys, "left")
+            .select(*keys,
+                    F.coalesce(F.col("n.c0"), F.col("o.c0")).alias("c0"),
+                    F.when(F.col("o.c1").isNotNull(), F.coalesce(F.col("n.c1"), F.col("o.c1")))
+                    .alias("c1"),
+                    F.col("n.members").alias("members"),
+                    (~F.col("n.members").eqNullSafe(F.col("o.members"))).alias("_moved")))
+        moving = not updated.where("_moved").isEmpty()
+        centres = updated.drop("_moved")
+    centres = centres.drop("members")
     final = _assign(multi, side(centres), by)
     cost = final.groupBy(*keys).agg(F.sum("d2").alias("_cost"))
     best = cost.groupBy(*by).agg(F.min_by("start", F.struct("_cost", "start")).alias("start"))
