@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from coursepulse.functions.joins import broadcast_if_bounded
 from coursepulse.llm.words import distinct_words, text_slices
 from coursepulse.operators.running import running_totals
 from coursepulse.session import cut_lineage, scratch_path
@@ -207,23 +208,38 @@ class Codebook:
         return out.T.reshape(-1)[:n]
 
 
-def binary_runs(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """One binary value per run of ids, little-endian, 32 bits each."""
-    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64) * 4
+def binary_runs(ids: np.ndarray, sizes: np.ndarray, width: int = 4) -> pa.Array:
+    """One binary value per run of ids, little-endian, ``width`` bytes each."""
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64) * width
     return pa.LargeBinaryArray.from_buffers(
         pa.large_binary(), len(sizes),
-        [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4"))]).cast(pa.binary())
+        [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype(f"<u{width}"))]).cast(pa.binary())
+
+
+def stored_ids(batch: pa.RecordBatch) -> np.ndarray:
+    """The ids of all documents of a batch in a row, in the width that they are stored in."""
+    if not batch.num_rows:
+        return np.zeros(0, np.uint32)
+    data = batch["ids"].cast(pa.large_binary())
+    offsets = np.frombuffer(data.buffers()[1], np.int64)[data.offset:data.offset + len(data) + 1]
+    first, end = int(offsets[0]), int(offsets[-1])
+    n = pc.sum(batch["n_tokens"]).as_py()
+    return np.frombuffer(data.buffers()[2], f"<u{(end - first) // n}", n, first)
 
 
 def encode_documents(documents: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
-    """``key`` and ``text`` to ``key``, ``n_tokens`` and ``ids`` (little-endian, 32 bits each)."""
+    """``key`` and ``text`` to ``key``, ``n_tokens`` and ``ids``.
+
+    The ids are little-endian, in 16 bits each if the whole vocabulary fits, else in 32.
+    """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
+        width = 2 if max(len(encoder.ends_word) - 1, end_id) < 1 << 16 else 4
         for batch in batches:
             for part in text_slices(batch, "text"):
                 ids, sizes = text_ids(encoder, part["text"], end_id)
                 yield pa.RecordBatch.from_arrays(
-                    [part["key"], pa.array(sizes), binary_runs(ids, sizes)],
+                    [part["key"], pa.array(sizes), binary_runs(ids, sizes, width)],
                     ["key", "n_tokens", "ids"])
 
     kind = documents.schema["key"].dataType.simpleString()
@@ -236,14 +252,13 @@ def count_ids(encoded: DataFrame) -> dict[int, int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
-                found[:len(total)] += total
-                total = found
+            found = np.bincount(stored_ids(batch), minlength=len(total))
+            found[:len(total)] += total
+            total = found
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
-    rows = encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(
+    rows = encoded.select("n_tokens", "ids").mapInArrow(count, "id long, n long").groupBy("id").agg(
         F.sum("n").alias("n")).collect()
     return {r["id"]: r["n"] for r in rows}
 
@@ -274,7 +289,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, key: str
             cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // BLOCK_IDS)) + 1
             for first, end in zip([0, *cuts], [*cuts, len(sizes)]):
                 some = batch.slice(first, end - first)
-                ids = np.concatenate([np.frombuffer(i.as_buffer(), "<u4") for i in some["ids"]])
+                ids = stored_ids(some)
                 bits, checkpoints = book.encode(ids)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([number]), pa.array([len(ids)]),
@@ -313,7 +328,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                      pa.array(sizes), binary_runs(ids, sizes)],
                     ["key", "start", "n_tokens", "ids"])
 
-    return blocks.join(starts, "block").select("start", "keys", "sizes", "checkpoints", "bits"
+    # Two numbers per block; sorting the blocks to join them would move all coded bits.
+    return blocks.join(broadcast_if_bounded(starts), "block").select("start", "keys", "sizes", "checkpoints", "bits"
                                                ).mapInArrow(
         unpack, f"key {kind}, start long, n_tokens long, ids binary")
 
