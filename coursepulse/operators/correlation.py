@@ -4,7 +4,7 @@ For each pair of features, only rows where both are present take part, and
 ranks (for Spearman) are computed over exactly those rows.  Pairs are formed by
 a self-join of the long form on the student key, which is unique per row, so a
 student contributes at most 66 pair rows and no key is hot.  Ranks then come
-from windows over distinct values per group and pair.
+from counts of distinct values per group and pair.
 
 Pearson is ``covar_pop / (stddev_pop * stddev_pop)`` with ``try_divide``: a
 constant side (zero deviation) or fewer than two rows give NULL instead of an
@@ -13,9 +13,9 @@ error.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
-from coursepulse.operators.prepare import feature_position
+from coursepulse.operators.prepare import feature_position, ranks_of_values
 
 
 def feature_pairs(kept: DataFrame, by: list[str]) -> DataFrame:
@@ -38,12 +38,7 @@ def complete_pairs(long: DataFrame, kept: DataFrame, by: list[str],
 def _ranked(pairs: DataFrame, by: list[str], value: str) -> DataFrame:
     """Average rank of ``value`` within each group and pair, joined back."""
     group = [*by, "feature_a", "feature_b"]
-    counts = pairs.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
-    order = Window.partitionBy(*group).orderBy(value).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranks = counts.select(*group, value,
-                          (F.sum("_n").over(order) - (F.col("_n") - 1) / 2.0).alias(f"r_{value}"))
-    return pairs.join(ranks, [*group, value])
+    return pairs.join(ranks_of_values(pairs, group, value, f"r_{value}"), [*group, value])
 
 
 def pearson(x: str, y: str) -> F.Column:

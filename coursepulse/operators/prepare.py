@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from coursepulse.operators.features import ANALYSED_FEATURES
+from coursepulse.operators.running import running_totals
 
 #: Features whose missing values are imputed before modelling.
 QUIZ_DURATION = "quiz_duration_avg"
@@ -97,20 +98,23 @@ def standardize(long: DataFrame, by: list[str]) -> DataFrame:
                     .alias("z"), "mean", "stddev"))
 
 
-def average_ranks(long: DataFrame, by: list[str], value: str = "value",
-                  rank: str = "rank") -> DataFrame:
-    """Ascending ranks of non-NULL values per group and feature; ties share the mean.
+def ranks_of_values(rows: DataFrame, group: list[str], value: str, rank: str) -> DataFrame:
+    """Average rank of each distinct ``value`` per group: ``(group..., value, rank)``.
 
-    Ranks are computed over distinct values (with their counts), not rows, and
-    joined back, so a window partition holds one row per distinct value.
+    Equal values are counted before the shuffle, and the counts are summed over value
+    ranges, so a group with most of all rows is spread over many tasks.
     """
+    counts = rows.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
+    return running_totals(counts, group, [value], {"_below": F.col("_n")}).select(
+        *group, value, (F.col("_below") + (F.col("_n") + 1) / 2.0).alias(rank))
+
+
+def average_ranks(long: DataFrame, by: list[str], value: str = "value",
+                  rank: str = "rank") -> DataFrame:
+    """Ascending ranks of non-NULL values per group and feature; ties share the mean."""
     present = long.where(F.col(value).isNotNull())
-    counts = present.groupBy(*by, "feature", value).agg(F.count(F.lit(1)).alias("_n"))
-    order = Window.partitionBy(*by, "feature").orderBy(value).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.select(*by, "feature", value,
-                           (F.sum("_n").over(order) - (F.col("_n") - 1) / 2.0).alias(rank))
-    return present.join(ranked, [*by, "feature", value])
+    return present.join(ranks_of_values(present, [*by, "feature"], value, rank),
+                        [*by, "feature", value])
 
 
 def tree_labels(features: DataFrame, by: list[str]) -> DataFrame:

@@ -14,7 +14,8 @@ from coursepulse.operators import prepare
 from coursepulse.operators.correlation import pair_correlations
 from coursepulse.operators.features import ANALYSED_FEATURES, BUILD_STUDENT_FEATURES_SQL
 from coursepulse.plans.context import CourseData
-from coursepulse.session import cut_lineage
+from coursepulse.session import cut_lineage, scratch_path
+from coursepulse.sinks.results import read_by_course, write_by_course
 
 BY_COURSE = ["course_id"]
 
@@ -72,9 +73,17 @@ def spearman_by(features: DataFrame, by: list[str]) -> DataFrame:
     return pair_correlations(long, kept, by, "spearman")
 
 
-def correlation_analysis(spark: SparkSession, root: str) -> DataFrame:
-    """Per course, Spearman correlation of every pair of varying features."""
-    return spearman_by(course_features(spark, root), BY_COURSE).withColumnRenamed("value", "rho")
+def correlation_analysis(spark: SparkSession, root: str,
+                         target: str | None = None) -> DataFrame:
+    """Per course, Spearman correlation of every pair of varying features.
+
+    Each course's matrix is written below ``target`` (a new folder in the shared
+    checkpoint folder by default) and read back.
+    """
+    matrix = spearman_by(course_features(spark, root), BY_COURSE).withColumnRenamed("value", "rho")
+    path = target or scratch_path(spark, "correlation_analysis")
+    write_by_course(matrix, path)
+    return read_by_course(spark, path, matrix)
 
 
 def spearman_pooled(spark: SparkSession, root: str) -> DataFrame:

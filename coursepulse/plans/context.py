@@ -38,18 +38,22 @@ class CourseData:
                 else current_runs(self.tables.extraction_runs)).cache()
         return broadcast_if_bounded(runs)
 
+    def current_with_copies(self, name: str) -> DataFrame:
+        """Rows of a staged table that belong to the current runs, repeated ones included."""
+        return restrict_to_runs(self.tables.read(name), self.runs, checked=True)
+
     def current(self, name: str) -> DataFrame:
         """Distinct rows of a staged table that belong to the current runs.
 
         Long texts of forum posts take part in the copy check only through a
         digest and are not returned.
         """
-        return distinct_rows(restrict_to_runs(self.tables.read(name), self.runs, checked=True),
+        return distinct_rows(self.current_with_copies(name),
                              WIDE_TEXT_COLUMNS.get(name, ()))
 
     def current_full(self, name: str) -> DataFrame:
         """Like :meth:`current`, keeping every column."""
-        return distinct_rows(restrict_to_runs(self.tables.read(name), self.runs, checked=True))
+        return distinct_rows(self.current_with_copies(name))
 
     def features(self) -> DataFrame:
         """The feature table over current activity."""

@@ -1,6 +1,6 @@
 """Named jobs over the account directory, the upload file and the course table.
 
-Jobs that take a parameter (a username, a list of course ids) read it from the
+A username or a list of course ids can be given.  Without one, jobs take it from the
 landed data: the username looked up by the extraction's user lookup call, and
 the course ids that the extraction runs and landed replies request.
 """
@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from coursepulse.operators import directory as ops
-from coursepulse.operators.current import CURRENT_TABLES_SQL
+from coursepulse.operators.current import CURRENT_TABLES_SQL, current_runs
 from coursepulse.plans.analysis import FEATURES_CTE
-from coursepulse.plans.analysis import course_features
 from coursepulse.plans.context import CourseData
 from coursepulse.sources import api
 from coursepulse.sources.tables import Tables
@@ -33,24 +32,39 @@ def requested_course_ids(tables: Tables) -> DataFrame:
     return runs.unionByName(calls).where(F.col("course_id").isNotNull())
 
 
-def courses_of_user(spark: SparkSession, root: str) -> DataFrame:
-    """Courses of the looked-up account with a current enrolment, any role."""
+def courses_of_user(spark: SparkSession, root: str, username: str | None = None) -> DataFrame:
+    """Courses in which the account has a current enrolment, any role; each course once."""
     data = CourseData(spark, root)
-    return ops.courses_of_user(looked_up_usernames(data.tables), data.tables.site_users,
-                               data.current("enrolments"), data.tables.courses).drop("username")
+    wanted = (looked_up_usernames(data.tables) if username is None
+              else spark.createDataFrame([(username,)], "username string"))
+    return ops.courses_of_user(wanted, data.tables.site_users, data.current("enrolments"),
+                               data.tables.courses).drop("username").distinct()
 
 
-def select_courses(spark: SparkSession, root: str) -> DataFrame:
+def wanted_courses(tables: Tables, course_ids: list[int] | None) -> DataFrame:
+    """The given course ids, or those that the landed data request."""
+    if course_ids is None:
+        return requested_course_ids(tables)
+    return tables.spark.createDataFrame([(i,) for i in course_ids], "course_id long")
+
+
+def select_courses(spark: SparkSession, root: str,
+                   course_ids: list[int] | None = None) -> DataFrame:
     """Requested course ids checked against the course table."""
     tables = Tables(spark, root)
-    return ops.select_courses(requested_course_ids(tables), tables.courses)
+    return ops.select_courses(wanted_courses(tables, course_ids), tables.courses)
+
 
+def course_features_lookup(spark: SparkSession, root: str,
+                           course_ids: list[int] | None = None) -> DataFrame:
+    """Feature rows of the requested courses, built from their activity only.
 
-def course_features_lookup(spark: SparkSession, root: str) -> DataFrame:
-    """Feature rows of the requested courses; unknown ids give nothing."""
+    Unknown ids give nothing.
+    """
     tables = Tables(spark, root)
-    wanted = requested_course_ids(tables).distinct()
-    return course_features(spark, root).join(wanted, "course_id", "left_semi")
+    runs = current_runs(tables.extraction_runs).join(
+        wanted_courses(tables, course_ids), "course_id", "left_semi")
+    return CourseData(spark, root, runs=runs).features()
 
 
 def lookup_courses(spark: SparkSession, root: str) -> DataFrame:
@@ -76,8 +90,8 @@ def plan_enrolments(spark: SparkSession, root: str) -> DataFrame:
 def change_records(spark: SparkSession, root: str) -> DataFrame:
     """Create and update records for accounts and courses."""
     tables = Tables(spark, root)
-    site = api.latest_good_replies(tables.api_responses).where(
-        F.col("function") == api.FUNCTION_COURSES).select(
+    site = api.latest_good_replies(
+        tables.api_responses.where(F.col("function") == api.FUNCTION_COURSES)).select(
         F.explode(F.from_json("body", "array<struct<id:bigint,idnumber:string>>")).alias("c")
     ).select(F.col("c.id").alias("course_id"), F.col("c.idnumber").alias("id_number")).distinct()
     return ops.change_records(tables.user_uploads, tables.site_users, site, tables.courses)

@@ -23,6 +23,25 @@ def test_matches_sql(spark, scale, job, sql):
     assert_same_rows(job(spark, root), root, sql)
 
 
+def test_given_courses_replace_the_requested_ones(spark):
+    root = data_root("sf0.001")
+    features = jobs.course_features_lookup(spark, root).toPandas()
+    course = int(features["course_id"].min())
+    one = jobs.course_features_lookup(spark, root, course_ids=[course, -1]).toPandas()
+    assert set(one["student_id"]) == set(features.loc[features.course_id == course, "student_id"])
+    assert set(one["course_id"]) == {course}
+    chosen = jobs.select_courses(spark, root, course_ids=[course, -1, course]).collect()
+    assert sorted(map(tuple, chosen)) == [(-1, False), (course, True)]
+
+
+def test_courses_of_a_given_username(spark):
+    root = data_root("sf0.001")
+    known = jobs.looked_up_usernames(jobs.Tables(spark, root)).first().username
+    assert (sorted(jobs.courses_of_user(spark, root, username=known).collect())
+            == sorted(jobs.courses_of_user(spark, root).collect()))
+    assert jobs.courses_of_user(spark, root, username=known + " unknown").isEmpty()
+
+
 def test_change_records_cover_new_and_changed_accounts(spark):
     root = data_root("odd")
     records = jobs.change_records(spark, root).toPandas()
