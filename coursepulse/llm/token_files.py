@@ -35,8 +35,8 @@ TOKENIZER, END_ID = "word_bpe_49k.json", 1
 MAX_BITS = 20
 #: Ids between two checkpoints, and about as many ids as a block holds.
 CHECKPOINT, BLOCK_IDS = 256, 1 << 18
-#: Words whose ids each Python worker remembers.
-MEMORY_WORDS = 400_000
+#: Words whose ids each Python worker remembers, in about 200 bytes each.
+MEMORY_WORDS = 1_500_000
 
 #: A word that ends in ASCII punctuation without apostrophes, right after a letter.
 _PUNCTUATED = r"(?s)^(?P<core>.*\pL)(?P<rest>[!-&(-/:-@\[-`{-~]+)$"
