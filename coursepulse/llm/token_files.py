@@ -76,8 +76,9 @@ class WordEncoder:
         if len(self.rows) > MEMORY_WORDS:
             self._forget()
         plain, other = [], []
-        for name in names:
-            if name not in self.rows:
+        known = list(map(self.rows.get, names))
+        for name, row in zip(names, known):
+            if row is None:
                 (plain if _LETTERS.fullmatch(name) else other).append(name)
         self.rows.update(zip(plain + other, range(len(self.rows), len(self.rows) + len(names))))
         sizes, ids = [self.sizes], [self.ids]
@@ -95,7 +96,8 @@ class WordEncoder:
             ids.append(np.array([i for of in found for i in of], np.uint32))
         self.sizes, self.ids = np.concatenate(sizes), np.concatenate(ids)
 
-        row = np.array([self.rows[name] for name in names], np.int64)[parts.indices.to_numpy()]
+        row = np.array([self.rows[name] if row is None else row
+                        for name, row in zip(names, known)], np.int64)[parts.indices.to_numpy()]
         row = row.reshape(2, -1).T.ravel()
         lengths = self.sizes[row]
         return (gather(self.ids, (np.cumsum(self.sizes) - self.sizes)[row], lengths),
