@@ -29,7 +29,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, LongType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructType
 
 from coursepulse.llm.words import text_slices, windows, word_hashes
 from coursepulse.operators.components import connected_components
@@ -139,8 +139,9 @@ def boundary_window(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray
 
 
 def describe_sets(rows: DataFrame) -> DataFrame:
-    """For ``row`` and ``text``: the number of shingles ``n``, the set's ``node``, and, once
-    per node and task, its ``sketch`` and ``regions``.  An empty set has no node."""
+    """``row`` and ``key`` as they are, and for ``text`` the number of shingles ``n``, the set's
+    ``node``, and, once per node and task, its ``sketch`` and ``regions``.  An empty set has no
+    node."""
     shared = rows.sparkSession.sparkContext.broadcast(frequent_shingles(rows.select("text")))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,12 +159,14 @@ def describe_sets(rows: DataFrame) -> DataFrame:
                                 boundary_window(shingles, frequent).view(np.int64)))
                 n, nodes, sketches, regions = zip(*out)
                 yield pa.RecordBatch.from_arrays(
-                    [part["row"], pa.array(n, pa.int64()), pa.array(nodes, pa.int64()),
+                    [part["row"], part["key"], pa.array(n, pa.int64()), pa.array(nodes, pa.int64()),
                      pa.array(sketches, pa.binary()), pa.array(regions, pa.list_(pa.int64()))],
-                    ["row", "n", "node", "sketch", "regions"])
+                    ["row", "key", "n", "node", "sketch", "regions"])
 
-    return rows.mapInArrow(
-        describe, "row long, n long, node long, sketch binary, regions array<long>")
+    schema = (StructType([rows.schema["row"], rows.schema["key"]]).add("n", LongType())
+              .add("node", LongType()).add("sketch", BinaryType())
+              .add("regions", ArrayType(LongType())))
+    return rows.mapInArrow(describe, schema)
 
 
 def sets_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -323,24 +326,25 @@ def link_nodes(described: DataFrame, texts: DataFrame) -> DataFrame:
     return roots if more.isEmpty() else connected_components(links.unionAll(more))
 
 
-def find_groups(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def find_groups(documents: DataFrame, key: str = "doc_id", text: str = "text",
+                row: Column | None = None) -> DataFrame:
     """``row``, the key, ``n_shingles`` and ``component_id`` of every document.
 
     ``component_id`` is the smallest key that links reach, itself included; null keys
     count only where there is no other.  A text that is null or has no words is linked
-    with nothing.  Rows with one key are documents of their own.  ``row`` numbers the
-    input rows as ``monotonically_increasing_id`` does.  Other columns are ignored.
+    with nothing.  Rows with one key are documents of their own.  ``row`` tells the input
+    rows apart; without an expression for it they are numbered.  Other columns are ignored.
 
-    The texts are read several times, so pass a table or a cheap plan.
+    The texts are read several times, so pass a table or a cheap plan.  Rows are named in
+    one of these passes only, since Spark may split and number them differently each time.
     """
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"),
-                            F.col(text).alias("text"))
-    described = cut_lineage(describe_sets(rows.select("row", "text")), "shingle-nodes")
+    number = F.monotonically_increasing_id() if row is None else row
+    rows = documents.select(number.alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
+    described = cut_lineage(describe_sets(rows), "shingle-nodes")
     roots = link_nodes(described, rows.select("text"))
     named = cut_lineage(
-        described.select("row", F.col("n").alias("n_shingles"), "node")
-        .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        .join(rows.select("row", "key"), "row"), "rooted")
+        described.select("row", "key", F.col("n").alias("n_shingles"), "node")
+        .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "rooted")
     smallest = named.where("root is not null").groupBy("root").agg(
         F.min("key").alias("component_id"), F.min(_first("key", "row")).alias("keeper"))
     return named.join(smallest, "root", "left").select(
@@ -358,11 +362,12 @@ def _first(key: str, row: str) -> Column:
 def without_near_duplicates(documents: DataFrame, key: str = "doc_id",
                             text: str = "text") -> DataFrame:
     """One document of each group, the one with the smallest key, with its columns as they
-    are.  ``documents`` must be a table, so that its rows come in the same order each time."""
-    gone = find_groups(documents, key, text).where(~F.col("stays")).select(
+    are.  ``documents`` must be read from files: a row's place in its file names it in every
+    pass, however Spark splits the files."""
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    gone = find_groups(documents, key, text, place).where(~F.col("stays")).select(
         F.col("row").alias("__row"))
-    return (documents.withColumn("__row", F.monotonically_increasing_id())
-            .join(gone, "__row", "left_anti").drop("__row"))
+    return documents.withColumn("__row", place).join(gone, "__row", "left_anti").drop("__row")
 
 
 def group_documents(spark: SparkSession, tables_root: str) -> DataFrame:

@@ -156,6 +156,30 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.find_groups(df.limit(0)).count() == 0
 
 
+def test_near_duplicates_do_not_depend_on_how_files_are_split(spark, monkeypatch):
+    rng = random.Random(7)
+    texts = [invented(rng, ["ab", "cd", "ef", "gh"], 20 + i) for i in range(40)]
+    path = near_duplicates_path(spark)
+    documents(spark, texts + texts[:10]).repartition(8, "doc_id").write.parquet(path)
+    setting, link_nodes = "spark.sql.files.openCostInBytes", near_duplicates.link_nodes
+
+    def split_anew(*args):
+        spark.conf.set(setting, 1 << 27)  # from here on each file is a partition of its own
+        return link_nodes(*args)
+
+    monkeypatch.setattr(near_duplicates, "link_nodes", split_anew)
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, 1)
+        found = near_duplicates.find_groups(spark.read.parquet(path)).collect()
+        assert {r.doc_id: r.component_id for r in found} == {i: i % 40 for i in range(50)}
+        spark.conf.set(setting, 1)
+        kept = near_duplicates.without_near_duplicates(spark.read.parquet(path)).collect()
+        assert sorted(r.doc_id for r in kept) == list(range(40))
+    finally:
+        spark.conf.set(setting, before)
+
+
 def near_duplicates_path(spark):
     from coursepulse.session import scratch_path
     return scratch_path(spark, "test-documents")
