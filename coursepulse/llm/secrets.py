@@ -10,8 +10,9 @@ of tests compares it with uniform draws from that encoding's alphabet:
 * serial correlation: does a symbol tell anything about the next one?
 
 A string that fails any of them is not random.  Of the others, short ones may be names
-or numbers that pass by luck.  So each string also gets the probability that a
-non-random string of its length has so few repeated symbols, and within each class of
+or numbers that pass by luck.  So each string is also weighed by how likely its symbols
+follow each other in ordinary names, paths and numbers, against uniform draws.  Ordinary
+strings reach a ratio of r with a probability of at most 1 / r, and within each class of
 lengths the Benjamini-Hochberg rule sets the limit that keeps the expected share of
 false finds below ``FALSE_SHARE``.
 
@@ -20,7 +21,9 @@ All steps are column expressions.  Texts are read once; only spans are shuffled.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,19 +37,36 @@ FORMS = (("assign", ASSIGN, 2, 6), ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
          ("hex", r"[0-9a-f]{24,}", 0, 24))
 #: Runs of characters that are tested for randomness.
 RUN = r"[A-Za-z0-9+/]{20,}"
-#: Encoding, the characters it may and must use, its alphabet, and the chance that two
-#: symbols of a non-random string agree: digits for hex, letters of words for the others.
+#: Encoding, the characters it may and must use, and its alphabet.
 ENCODINGS = (
-    ("hex", "^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$", "0123456789abcdef", 0.1),
-    ("HEX", "^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", "0123456789ABCDEF", 0.1),
-    ("base32", "^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.066),
+    ("hex", "^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$", "0123456789abcdef"),
+    ("HEX", "^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", "0123456789ABCDEF"),
+    ("base32", "^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$", ascii_uppercase + "234567"),
     ("base64", "^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/]+$",
-     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 0.066))
+     ascii_uppercase + ascii_lowercase + digits + "+/"))
 #: Standard deviations from the expected value at which a test rejects randomness (one string in a thousand).
 REJECT_AT = 3.3
 #: Expected share of false finds among the strings found by their randomness.
 FALSE_SHARE = 0.05
 
+#: All symbols of keys: lower case, upper case, digits and signs.
+SYMBOLS = ascii_lowercase + ascii_uppercase + digits + "+/-_"
+#: How often a symbol of each of these classes is followed by one of each class in ordinary strings.
+CLASS_CHANGES = ((0.88, 0.04, 0.03, 0.05), (0.22, 0.68, 0.04, 0.06),
+                 (0.06, 0.06, 0.78, 0.10), (0.50, 0.25, 0.20, 0.05))
+#: How rare each letter is after a, b, ... z and at a word's start: minus twice the logarithm of
+#: its probability as a base-36 digit, counted in word pieces of many languages.
+LETTER_PAIRS = (
+    "b766b9797a8464b7b454789b7a 49bb3ccb5ac4ab4cc5695bcc8c 5c8b4cc45b67cb3cb6956ccc9a "
+    "5bb82b9b3bc9a95bc66b69ac7a 6a65798a8ba674a8a346a8989b 4cbb45bc3cc6cc4bc5a65ccc9c "
+    "5bcb3c745cb7a65bc4796ccc8c 3bbb3cca4cc9984bc7957cbc7c 7857687bbb966358b755b7cab9 "
+    "4bba3bbb7b9bb93bcb9c3bccbc 5bbb2aa93ca7b66bc8577cac8c 4ba739ab4c94ab5acb777abc5c "
+    "36bc3bcc4ccb6a45cb8b6ccc8c 6b65593a6b8ab76bbb5489bc8b 9877a98a8b865377c466586a9b "
+    "4bbb4bb66cc5bb45c4767cccac bccccccc9ccacccccbcc0ccccc 4a873a8b4c89775ab86679bc7b "
+    "6b6b4ab65c989956ab536c9c9b 5b9c3bc43cc8ab5bc5666b9c7a 7767696a7ba564a7c445bacaab "
+    "4ccc1ccc3ccbcc5bcabcacccac 3bba3bc44cb9c64bc77bacac9c 5b5b5bc84ccbbc93ccc38bbb8c "
+    "57783b9b5bb66646c9468c8cba 4caa2cb84cb9a95bbbc76c8c56 5656667769876775a656887b9a").split()
+
 _ORDER = {kind: i for i, kind in enumerate([f[0] for f in FORMS] + ["random"])}
 
 
@@ -91,21 +111,47 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def randomness(value: Column) -> Column:
-    """Test a string of key characters: struct of ``is_random`` and ``log_p``.
+    """Test a string of key characters: the natural logarithm of the greatest probability
+    that an ordinary string looks as random.
 
-    ``is_random`` says that no test rejects randomness; ``log_p`` is the natural logarithm
-    of the probability that a non-random string repeats so few symbols.  Null where the
-    characters fit no encoding.
+    It is 0 where a test rejects randomness, and null where the characters fit no encoding.
     """
-    encoding = F.coalesce(*[F.when(value.rlike(form), F.struct(
-        F.lit(symbols).alias("alphabet"), F.lit(chance).alias("agree")))
-        for _, form, symbols, chance in ENCODINGS])
-    coded = once(encoding, lambda e: F.struct(
-        F.transform(F.regexp_extract_all(value, F.lit("."), F.lit(0)),
-                    lambda c: F.instr(e["alphabet"], c).cast("double")).alias("codes"),
-        F.length(e["alphabet"]).alias("k"), e["agree"].alias("agree")))
+    encoding = F.coalesce(*[F.when(value.rlike(form), F.lit(symbols))
+                            for _, form, symbols in ENCODINGS])
+    characters = F.regexp_extract_all(value, F.lit("."), F.lit(0))
+    coded = once(encoding, lambda alphabet: F.struct(
+        F.transform(characters, lambda c: F.instr(alphabet, c).cast("double")).alias("codes"),
+        F.length(alphabet).alias("k")))
     return F.when(encoding.isNotNull(), once(coded, lambda c: once(
-        _sums(c["codes"], c["k"]), lambda s: _verdict(s, c["k"].cast("double"), c["agree"]))))
+        _sums(c["codes"], c["k"]), lambda s: F.when(
+            _looks_uniform(s, c["k"].cast("double")),
+            F.least(F.lit(0.0), ordinary_log(characters) + (s["n"] - 1) * F.log(c["k"])
+                    + math.log(len(ENCODINGS)))).otherwise(0.0))))
+
+
+def pair_logs() -> list[float]:
+    """Logarithms of the probability of each of ``SYMBOLS`` after each, in ordinary strings."""
+    weights = [[math.exp(-int(c, 36) / 2) for c in row] for row in LETTER_PAIRS]
+    letters = [[w / sum(row) for w in row] for row in weights]
+    kinds = [0] * 26 + [1] * 26 + [2] * 10 + [3] * 4
+    out = []
+    for a, before in enumerate(kinds):
+        for b, kind in enumerate(kinds):
+            goes_on = before < 2 and (before, kind) != (0, 1)  # an upper-case letter starts a word
+            chance = (letters[a % 26 if goes_on else 26][b % 26] if kind < 2
+                      else 1 / kinds.count(kind))
+            out.append(math.log(CLASS_CHANGES[before][kind] * chance))
+    return out
+
+
+def ordinary_log(characters: Column) -> Column:
+    """Logarithm of the probability that an ordinary string goes on like this after its first
+    character."""
+    logs = F.split(F.lit(" ".join(f"{x:.3f}" for x in pair_logs())), " ").cast("array<double>")
+    places = F.transform(characters, lambda c: F.instr(F.lit(SYMBOLS), c) - 1)
+    return once(places, lambda at: F.aggregate(
+        F.sequence(F.lit(1), F.size(at) - 1), F.lit(0.0),
+        lambda total, i: total + F.get(logs, F.get(at, i - 1) * len(SYMBOLS) + F.get(at, i))))
 
 
 def _sums(codes: Column, symbols: Column) -> Column:
@@ -126,23 +172,16 @@ def _sums(codes: Column, symbols: Column) -> Column:
         total(F.transform(codes, lambda c: (c - middle) * (c - middle))).alias("variation"))
 
 
-def _verdict(sums: Column, k: Column, agree: Column) -> Column:
+def _looks_uniform(sums: Column, k: Column) -> Column:
+    """Whether none of the tests rejects uniform draws from ``k`` symbols."""
     n, squares = sums["n"], sums["squares"]
     uniform = (k / n * squares - n - (k - 1)) / F.sqrt(2 * (k - 1))
     mixed = 2 * sums["upper"] * (n - sums["upper"])
     runs = F.try_divide(sums["changes"] - mixed / n,
                         F.sqrt(mixed * (mixed - n) / (n * n * (n - 1))))
     serial = F.sqrt(n) * F.try_divide(sums["products"], sums["variation"])
-
-    # Pairs of equal symbols, against what a non-random string of this length would have.
-    couples = n * (n - 1) / 2
-    spread = F.sqrt(couples * agree * (1 - agree) + 0.3 * agree * agree * n * (n - 1) * (n - 2))
-    few = (couples * agree - (squares - n) / 2) / spread
-    tail = 1.5976 * few + 0.07056 * few * few * few  # logistic form of the normal distribution
-    return F.struct(
-        ((uniform < REJECT_AT) & F.coalesce(F.abs(runs) < REJECT_AT, F.lit(False))
-         & (F.abs(serial) < REJECT_AT)).alias("is_random"),
-        F.when(tail > 30, -tail).otherwise(-F.log1p(F.exp(tail))).alias("log_p"))
+    return ((uniform < REJECT_AT) & F.coalesce(F.abs(runs) < REJECT_AT, F.lit(False))
+            & (F.abs(serial) < REJECT_AT))
 
 
 def false_find_limits(tested: DataFrame, share: float = FALSE_SHARE) -> DataFrame:
@@ -172,16 +211,15 @@ def find_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
     found = find_spans(documents.select(*kept, text), text)
     tested = cut_lineage(found.select(
         "row", *kept, "kind", "start", "end", F.floor(F.log2(F.length("value"))).alias("size_class"),
-        F.when(F.col("kind") == random, randomness(F.col("value"))).alias("test")), "secret-spans"
-    ).withColumn("log_p", F.col("test.log_p"))
-    limits = false_find_limits(tested.where("test.log_p is not null"))
+        F.when(F.col("kind") == random, randomness(F.col("value"))).alias("log_p")), "secret-spans")
+    limits = false_find_limits(tested.where("log_p is not null"))
 
     by_start = Window.partitionBy("row").orderBy("start")
     known_end = F.max(F.when(F.col("kind") != random, F.col("end"))).over(
         by_start.rangeBetween(Window.unboundedPreceding, 0))
     next_known = F.min(F.when(F.col("kind") != random, F.col("start"))).over(
         by_start.rangeBetween(0, Window.unboundedFollowing))
-    new = (F.coalesce(F.col("test.is_random") & (F.col("log_p") <= F.col("limit")), F.lit(False))
+    new = (F.coalesce(F.col("log_p") <= F.col("limit"), F.lit(False))
            & F.coalesce(F.col("known_end") <= F.col("start"), F.lit(True))
            & F.coalesce(F.col("next_known") >= F.col("end"), F.lit(True)))
     listed = tested.join(F.broadcast(limits), "size_class", "left").withColumns(

@@ -127,6 +127,29 @@ def test_known_and_random_secrets(spark):
     assert secrets.find_secrets(documents(spark, texts).limit(0)).count() == 0
 
 
+def whole_finds(spark, keys, other=()):
+    """Whether each key is found as a whole, each in a text of its own beside other texts."""
+    rows = secrets.find_secrets(documents(spark, [*keys, *other])).orderBy("doc_id").collect()
+    return [any((s.start, s.end) == (0, len(key)) for s in row.spans)
+            for key, row in zip(keys, rows)], sum(len(row.spans) for row in rows[len(keys):])
+
+
+def ordinary_names(rng, n):
+    """Made-up identifiers and paths that are long enough to be tested."""
+    parts = ["Get", "User", "Name", "Order", "Total", "Index", "Value", "Page", "Item", "Count"]
+    return ["".join(rng.choices(parts, k=6)) + str(rng.randrange(100)) for _ in range(n)]
+
+
+def test_random_keys_are_found_at_the_shortest_length(spark):
+    rng = random.Random(8)
+    keys = ["".join(rng.choices(alphabet, k=20)) for *_, alphabet in secrets.ENCODINGS
+            for _ in range(50)]
+    found, other = whole_finds(spark, keys, ordinary_names(rng, 300))
+    for i, (encoding, *_) in enumerate(secrets.ENCODINGS):
+        assert sum(found[50 * i:50 * i + 50]) > 42, encoding
+    assert other <= 15
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng = random.Random(6)
     base = [[f"w{rng.randrange(400)}" for _ in range(60)] for _ in range(6)]
