@@ -187,10 +187,12 @@ def _looks_uniform(sums: Column, k: Column) -> Column:
 def false_find_limits(tested: DataFrame, share: float = FALSE_SHARE) -> DataFrame:
     """The largest ``log_p`` of a find per class of lengths (``size_class``).
 
-    Probabilities are rounded up to steps of a tenth of their logarithm, so that the
+    Each different string (``value_hash``) is one test, however often it occurs: copies of an
+    ordinary text say nothing about other strings.  Probabilities are rounded up to steps of a tenth of their logarithm, so that the
     Benjamini-Hochberg rule needs counts only.
     """
-    steps = tested.groupBy("size_class", F.ceil(F.col("log_p") * 10).alias("step")).count()
+    strings = tested.select("size_class", "value_hash", "log_p").distinct()
+    steps = strings.groupBy("size_class", F.ceil(F.col("log_p") * 10).alias("step")).count()
     of_class = Window.partitionBy("size_class")
     return (steps.withColumn("below", F.sum("count").over(of_class.orderBy("step")))
             .withColumn("all", F.sum("count").over(of_class))
@@ -211,6 +213,7 @@ def find_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
     found = find_spans(documents.select(*kept, text), text)
     tested = cut_lineage(found.select(
         "row", *kept, "kind", "start", "end", F.floor(F.log2(F.length("value"))).alias("size_class"),
+        F.xxhash64("value").alias("value_hash"),
         F.when(F.col("kind") == random, randomness(F.col("value"))).alias("log_p")), "secret-spans")
     limits = false_find_limits(tested.where("log_p is not null"))
 

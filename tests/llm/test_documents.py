@@ -150,6 +150,13 @@ def test_random_keys_are_found_at_the_shortest_length(spark):
     assert other <= 15
 
 
+def test_copies_of_an_ordinary_string_hide_no_key(spark):
+    tested = spark.createDataFrame(
+        [(4, i, -12.0) for i in range(3)] + [(4, 9, -0.5)] * 50_000,
+        "size_class int, value_hash long, log_p double")
+    assert [r.limit for r in secrets.false_find_limits(tested).collect()] == [-12.0]
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng = random.Random(6)
     base = [[f"w{rng.randrange(400)}" for _ in range(60)] for _ in range(6)]
