@@ -35,15 +35,19 @@ ASSIGN = (r"(?i:(password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"'
           r"([A-Za-z0-9+/_.=-]+)")
 FORMS = (("assign", ASSIGN, 2, 6), ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
          ("hex", r"[0-9a-f]{24,}", 0, 24))
-#: Runs of characters that are tested for randomness.
-RUN = r"[A-Za-z0-9+/]{20,}"
+#: Runs of characters that are tested for randomness, of plain and of URL-safe keys.
+RUNS = (r"[A-Za-z0-9+/]{20,}", r"[A-Za-z0-9_-]{20,}")
 #: Encoding, the characters it may and must use, and its alphabet.
 ENCODINGS = (
     ("hex", "^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$", "0123456789abcdef"),
     ("HEX", "^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", "0123456789ABCDEF"),
     ("base32", "^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$", ascii_uppercase + "234567"),
-    ("base64", "^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/]+$",
-     ascii_uppercase + ascii_lowercase + digits + "+/"))
+    ("lower", "^(?=.*[0-9])(?=.*[a-z])[a-z0-9]+$", ascii_lowercase + digits),
+    ("upper", "^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+$", ascii_uppercase + digits),
+    ("base64", "^(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/]+$",
+     ascii_uppercase + ascii_lowercase + digits + "+/"),
+    ("base64url", "^(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9_-]+$",
+     ascii_uppercase + ascii_lowercase + digits + "-_"))
 #: Standard deviations from the expected value at which a test rejects randomness (one string in a thousand).
 REJECT_AT = 3.3
 #: Expected share of false finds among the strings found by their randomness.
@@ -70,7 +74,7 @@ LETTER_PAIRS = (
 _ORDER = {kind: i for i, kind in enumerate([f[0] for f in FORMS] + ["random"])}
 
 
-def matches(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
+def matches(text: Column, kind: int, pattern: str, group: int, least: int) -> Column:
     """All matches of a pattern as an array of gap before, size, value and whether it counts.
 
     The text around the matches gives their places, so positions need no second search.
@@ -80,7 +84,7 @@ def matches(text: Column, kind: str, pattern: str, group: int, least: int) -> Co
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     found = F.transform(F.arrays_zip(gaps.alias("gap"), sizes.alias("all"), values.alias("value")),
                         lambda m, i: F.struct(
-                            F.lit(_ORDER[kind]).alias("kind"), i.alias("n"),
+                            F.lit(kind).alias("kind"), i.alias("n"),
                             F.length(m["gap"]).alias("gap"), F.length(m["all"]).alias("size"),
                             m["value"].alias("value"),
                             (F.length(m["value"]) >= least).alias("counts")))
@@ -93,14 +97,17 @@ def find_spans(documents: DataFrame, text: str = "text") -> DataFrame:
     (end exclusive) and ``value``.  An input row without any has one row of nulls."""
     kept = [c for c in documents.columns if c != text]
     content = F.coalesce(F.col(text), F.lit(""))
-    every = [matches(content, *form) for form in FORMS] + [matches(content, "random", RUN, 0, 20)]
+    random = _ORDER["random"]
+    every = [matches(content, _ORDER[kind], *form) for kind, *form in FORMS]
+    every += [matches(content, random + i, run, 0, 20) for i, run in enumerate(RUNS)]
     empty = F.array().cast("array<struct<kind:int,n:int,gap:int,size:int,value:string,counts:boolean>>")
     found = documents.withColumn("row", F.monotonically_increasing_id()).select(
         "row", *kept, F.explode_outer(F.concat(*[F.coalesce(m, empty) for m in every])).alias("m"))
     before = Window.partitionBy("row", "m.kind").orderBy("m.n")
     placed = found.withColumn("end", F.sum(F.col("m.gap") + F.coalesce("m.size", F.lit(0))).over(before))
     # The text after a last match has a gap only; like a match that is too short it counts for nothing.
-    return placed.select("row", *kept, F.when(F.col("m.counts"), F.col("m.kind")).alias("kind"),
+    return placed.select("row", *kept, F.when(
+        F.col("m.counts"), F.least("m.kind", F.lit(random))).alias("kind"),
                          (F.col("end") - F.col("m.size")).alias("start"), "end",
                          F.col("m.value").alias("value"))
 
@@ -204,7 +211,8 @@ def find_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
     """Add ``spans`` to every row: an array of ``start``, ``kind`` (0 assign, 1 access,
     2 hex, 3 random) and ``end``, in code points, end exclusive, in that order.
 
-    Random strings that touch a known form are not listed again.  A null or empty text has
+    Random strings that touch a known form are not listed again, and where two of them overlap,
+    the later one is listed from the end of the earlier one.  A null or empty text has
     no spans; repeated rows keep their own; the text column is dropped and one named
     ``spans`` replaced.  An empty table gives an empty result.
     """
@@ -225,12 +233,18 @@ def find_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
     new = (F.coalesce(F.col("log_p") <= F.col("limit"), F.lit(False))
            & F.coalesce(F.col("known_end") <= F.col("start"), F.lit(True))
            & F.coalesce(F.col("next_known") >= F.col("end"), F.lit(True)))
-    listed = tested.join(F.broadcast(limits), "size_class", "left").withColumns(
-        {"known_end": known_end, "next_known": next_known})
+    earlier = Window.partitionBy("row").orderBy("start", F.desc("end")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    listed = (tested.join(F.broadcast(limits), "size_class", "left")
+              .withColumns({"known_end": known_end, "next_known": next_known})
+              .withColumn("new_find", new)
+              .withColumn("covered_until", F.max(F.when(F.col("new_find"), F.col("end"))).over(earlier)))
+    span = F.when(F.col("kind") != random, F.struct("start", "kind", "end")).when(
+        F.col("new_find") & F.coalesce(F.col("covered_until") < F.col("end"), F.lit(True)),
+        F.struct(F.greatest("start", "covered_until").alias("start"), "kind", "end"))
     return (listed.groupBy("row")
             .agg(*[F.first(c).alias(c) for c in kept],
-                 F.array_sort(F.collect_list(F.when((F.col("kind") != random) | new, F.struct(
-                     "start", "kind", "end")))).alias("spans"))
+                 F.array_sort(F.collect_list(span)).alias("spans"))
             .drop("row"))
 
 

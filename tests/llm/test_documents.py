@@ -150,6 +150,15 @@ def test_random_keys_are_found_at_the_shortest_length(spark):
     assert other <= 15
 
 
+def test_keys_of_all_usual_alphabets_are_found(spark):
+    rng = random.Random(9)
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    keys = ["".join(rng.choices(alphabet, k=32)) for alphabet in
+            (lower + digits, upper + digits, lower + upper + digits + "-_") for _ in range(30)]
+    found, _ = whole_finds(spark, keys)
+    assert all(sum(found[i:i + 30]) > 26 for i in (0, 30, 60))
+
+
 def test_copies_of_an_ordinary_string_hide_no_key(spark):
     tested = spark.createDataFrame(
         [(4, i, -12.0) for i in range(3)] + [(4, 9, -0.5)] * 50_000,
