@@ -50,13 +50,13 @@ class WordEncoder:
 
     Blanks always part tokens, so a text's ids are those of its words in a row.  The
     same holds between a letter and ASCII punctuation at a word's end, apostrophes
-    aside, which leaves fewer different words.  Special tokens' names in a text are
-    ordinary text, so no text can forge a document's end.
+    aside, which leaves fewer different words.  A word that holds a special token's name
+    is encoded as a whole, since the tokenizer finds the name first.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         names = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(names.values()) + 1, bool)
         self.ends_word[[i for name, i in names.items() if name.endswith("</w>")]] = True
@@ -71,6 +71,10 @@ class WordEncoder:
         split = pc.extract_regex(words, _PUNCTUATED)
         core = pc.coalesce(pc.struct_field(split, "core"), words)
         rest = pc.fill_null(pc.struct_field(split, "rest"), "")
+        for name in self.special:
+            whole = pc.match_substring(words, name)
+            core = pc.if_else(whole, words, core)
+            rest = pc.if_else(whole, pa.scalar("", rest.type), rest)
         parts = pa.concat_arrays([core, rest]).dictionary_encode()
         names = parts.dictionary.to_pylist()
         if len(self.rows) > MEMORY_WORDS:

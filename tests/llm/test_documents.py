@@ -60,13 +60,13 @@ def test_forward_pass_sums_all_segmentations():
 
 
 def test_token_files_give_back_all_ids(spark, tmp_path):
-    texts = ["The thing's here, isn't it?", None, "", "é É ½ 12ab <|endoftext|>", "x" * 3000,
+    texts = ["The thing's here, isn't it?", None, "", "é É ½ 12ab <|endoftext|>", "x <|endoftext|> y<|endoftext|>, z",
+             "x" * 3000,
              "a b\tc\r\n", "İstanbul ΟΔΟΣ é", "the the the", "the the the"]
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER)
     token_files.write_token_files(documents(spark, texts), f"{tmp_path}/files", path)
     rows = token_files.read_token_files(spark, f"{tmp_path}/files").orderBy("key").collect()
     tokenizer, start = Tokenizer.from_file(path), 0
-    tokenizer.encode_special_tokens = True
     for row, text in zip(rows, texts, strict=True):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [token_files.END_ID]
         assert (row.start, row.n_tokens, bytes(row.ids)) == (
