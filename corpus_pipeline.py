@@ -29,8 +29,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold items of the benchmark."""
-    return contamination.without_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    """Drop documents that hold items of the benchmark, except those too short to tell a leak."""
+    return contamination.without_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"),
+                                       least_words=contamination.MIN_WORDS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -194,8 +194,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text",
-                  coverage: float = COVERAGE) -> DataFrame:
-    """The documents into which no item leaked, with their columns as they are."""
+                  coverage: float = COVERAGE, least_words: int = 1) -> DataFrame:
+    """The documents into which no item leaked, with their columns as they are.
+
+    Items of fewer than ``least_words`` words, which may occur by chance, drop no document.
+    """
     def clean(block: Benchmark) -> Callable:
         shared = documents.sparkSession.sparkContext.broadcast(block)
 
@@ -204,7 +207,9 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text"
             out = np.ones(len(texts), bool)
             first = 0
             for part in text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
-                out[[first + t for t, *_ in find_items(part["text"], shared.value, coverage)]] = False
+                found = find_items(part["text"], shared.value, coverage)
+                out[[first + t for t, item, _ in found
+                     if shared.value.lengths[item] >= least_words]] = False
                 first += part.num_rows
             return pa.array(out)
 

@@ -98,6 +98,15 @@ def test_reordered_items_are_found(spark):
     assert contamination.without_leaks(df.limit(0), items).count() == 0
 
 
+def test_short_benchmark_items_drop_no_document(spark, tmp_path):
+    items = [(1, "yes"), (2, "one two three four five six")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+    df = documents(spark, ["yes it is", "so one two three four five six", "no"])
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, df, str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} == {0, 2}
+
+
 def test_longest_tiles_come_first():
     starts, places = np.array([0, 1, 2, 10]), np.array([0, 1, 2, 2])
     assert contamination.greedy_tiles(starts, places, 3) == [(0, 0, 5)]
