@@ -17,8 +17,13 @@ from coursepulse.session import cut_lineage, scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: null texts and those without a letter."""
+    """Drop documents in no language: null texts and those without a letter.
+
+    Without any labelled text no language can be told, which is an error.
+    """
     model = language.train(docs)
+    if not model.languages:
+        raise ValueError("no document has both a language label and words to learn from")
     found = language.language_of(model, F.col("text"))["lang_pred"]
     return docs.where(found != language.UNDETERMINED)
 

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from coursepulse.llm import (contamination, language, near_duplicates, phrases, secrets,
                              token_files)
 
@@ -44,6 +45,11 @@ def test_languages_are_learned_and_odd_texts_are_undetermined(spark):
     assert df.where(nothing != "und").count() == 0
 
 
+def test_unlabelled_documents_are_not_dropped_silently(spark):
+    with pytest.raises(ValueError, match="language label"):
+        corpus_pipeline.keep_known_languages(spark, documents(spark, ["a text", "more text"]), "")
+
+
 def test_forward_pass_sums_all_segmentations():
     path = os.path.join(os.environ["TOKENIZER_DIR"], language.VOCABULARY)
     vocabulary = language.load_vocabulary(path)
