@@ -38,7 +38,7 @@ def plain_proofs(rows):
     names = sorted(groups, key=lambda g: (g is not None, (g or "").encode()))
     trees = {g: tree([leaf for *_, leaf in sorted(groups[g])]) for g in names}
     root, above = tree([trees[g][0] for g in names])
-    return sorted((key or -1, leaf, trees[g][0], root, sha("".join(beside + above[i])))
+    return sorted((-1 if key is None else key, leaf, trees[g][0], root, sha("".join(beside + above[i])))
                   for i, g in enumerate(names)
                   for (_, key, leaf), beside in zip(sorted(groups[g]), trees[g][1]))
 
@@ -49,7 +49,7 @@ def proofs(spark, rows, path):
         F.col("leaf"), F.col("proof"))).withColumn("digest", manifest.proof_digest(F.col("proof")))
     found = out.collect()
     assert all(r.folded == r.root for r in found)
-    return sorted((r.doc_id or -1, r.leaf, r.subroot, r.root, r.digest) for r in found)
+    return sorted((-1 if r.doc_id is None else r.doc_id, r.leaf, r.subroot, r.root, r.digest) for r in found)
 
 
 def test_addresses_cut_trees_at_half_height():
