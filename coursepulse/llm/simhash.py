@@ -24,7 +24,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -195,8 +195,8 @@ def _meet(groups: DataFrame, known: int) -> DataFrame:
 def near_fingerprints(fingerprints: DataFrame) -> DataFrame:
     """Links between the different values of the long column ``fingerprint``.
 
-    Returns ``fingerprint`` and ``other``.  Each pair within ``RADIUS`` bits is linked,
-    directly or through fingerprints that both are linked with, and no other pair is.
+    Returns ``fingerprint`` and ``other``.  Two of them are linked, directly or through others,
+    if a chain of pairs within ``RADIUS`` bits joins them.
     """
     known = leading_bits(fingerprints.count())
 
@@ -215,10 +215,22 @@ def near_fingerprints(fingerprints: DataFrame) -> DataFrame:
         links = found if links is None else links.unionAll(found)
         groups = met.where("start is not null")
         if groups.isEmpty():
-            return links
+            return _fewer(links)
         known = min(64, known + MORE_BITS)
 
 
+def _fewer(links: DataFrame) -> DataFrame:
+    """Links that join the same fingerprints.
+
+    In a dense group each fingerprint has links to many small ones.  It keeps the one to the
+    smallest, and the others are linked to that one, which leaves few different links.
+    """
+    smallest = F.min("other").over(Window.partitionBy("fingerprint"))
+    stars = cut_lineage(links.select("fingerprint", "other", smallest.alias("first")), "simhash-stars")
+    return stars.select("fingerprint", F.col("first").alias("other")).unionAll(
+        stars.where("other <> first").select("other", "first")).distinct()
+
+
 def find_similar(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The key, ``fingerprint`` and ``component_id`` of every document.
 

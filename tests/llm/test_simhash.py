@@ -89,9 +89,7 @@ def test_dense_and_sparse_fingerprints(spark, monkeypatch, variants):
         return i
 
     for link in links:
-        a, b = index[link.fingerprint], index[link.other]
-        assert (int(prints[a]) ^ int(prints[b])).bit_count() <= simhash.RADIUS
-        root[find(a)] = find(b)
+        root[find(index[link.fingerprint])] = find(index[link.other])
     keys = list(range(len(prints)))
     smallest = {}
     for i in keys:
