@@ -16,27 +16,26 @@ import base64
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.llm.words import distinct_words, text_slices
+from coursepulse.llm.words import distinct_words, remembered, text_slices
 from coursepulse.session import cut_lineage
 
 #: File of the vocabulary below the tokenizer folder: one base64 piece and its rank per line.
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-#: Longest piece that is used, and the bytes after which a longer word is cut.
-PIECE_BYTES, WORD_BYTES = 12, 24
 #: Share of the probability that all pieces have alike, so that no word is impossible.
 FLOOR = 1e-3
 #: Passes of expectation maximisation.
 ROUNDS = 2
-#: Bytes of text whose words are counted or scored together.
-SLICE_BYTES = 32 << 20
+#: Bytes of text whose words are counted or scored together, and of words whose segmentations
+#: are summed together.
+SLICE_BYTES, LATTICE_BYTES = 8 << 20, 1 << 19
 #: The prediction for a text without letters.
 UNDETERMINED = "und"
 
@@ -46,99 +45,110 @@ _BASE, _SPREAD, _BITS = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15),
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Hashes of the pieces in ascending order, and a bitmap that rules most others out."""
+    """Hashes of the pieces in ascending order, a bitmap that rules most others out, and the
+    longest piece's length in bytes."""
 
     hashes: np.ndarray
     known: np.ndarray
+    longest: int
 
     def __len__(self) -> int:
         return len(self.hashes)
 
 
-@lru_cache(maxsize=2)
 def load_vocabulary(path: str) -> Vocabulary:
-    """All pieces of the file of up to ``PIECE_BYTES`` bytes."""
+    """All pieces of the file, and all single bytes."""
+    return remembered(("vocabulary", path), lambda: _read_vocabulary(path))
+
+
+def _read_vocabulary(path: str) -> Vocabulary:
     with open(path, "rb") as file:
         pieces = {base64.b64decode(line.split()[0]) for line in file if line.strip()}
     pieces |= {bytes([b]) for b in range(256)}
     hashes = []
     for piece in pieces:
-        if len(piece) <= PIECE_BYTES:
-            value = 0
-            for byte in piece:
-                value = (value * int(_BASE) + byte + 1) % (1 << 64)
-            hashes.append(value)
+        value = 0
+        for byte in piece:
+            value = (value * int(_BASE) + byte + 1) % (1 << 64)
+        hashes.append(value)
     ordered = np.unique(np.array(hashes, np.uint64))
     known = np.zeros(1 << 22, bool)
     known[(ordered * _SPREAD) >> _BITS] = True
-    return Vocabulary(ordered, known)
+    return Vocabulary(ordered, known, max(map(len, pieces)))
 
 
 def word_units(words: list[str]) -> list[list[bytes]]:
-    """The letter runs of each word in lower case with a leading space, cut to ``WORD_BYTES``."""
-    out = []
-    for word in words:
-        units = []
-        for letters in _LETTERS.findall(word.lower()):
-            raw = b" " + letters.encode("utf-8", "surrogatepass")
-            units += [raw[i:i + WORD_BYTES] for i in range(0, len(raw), WORD_BYTES)]
-        out.append(units)
-    return out
+    """The letter runs of each word in lower case with a leading space."""
+    return [[b" " + letters.encode("utf-8", "surrogatepass") for letters in _LETTERS.findall(word.lower())]
+            for word in words]
+
+
+def alike(units: pa.Array) -> Iterator[np.ndarray]:
+    """Numbers of the units, the longest first, in groups of about ``LATTICE_BYTES`` bytes."""
+    lengths = pc.binary_length(units).to_numpy()
+    order = np.argsort(-lengths, kind="stable")
+    first = 0
+    while first < len(order):
+        end = first + max(1, LATTICE_BYTES // int(lengths[order[first]]))
+        yield order[first:end]
+        first = end
 
 
 def lattice(units: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, list]:
-    """Where the vocabulary's pieces lie in each unit.
+    """Where the vocabulary's pieces lie in each unit; the longest unit must come first.
 
     Returns the units' lengths and steps (end, length, units, pieces) in order of end.
     """
     data = units.cast(pa.large_binary())
     offsets = np.frombuffer(data.buffers()[1], np.int64)[data.offset:data.offset + len(data) + 1]
     lengths = np.diff(offsets)
-    raw = np.frombuffer(data.buffers()[2] or b"", np.uint8)
-    spots = offsets[:-1, None] + np.arange(WORD_BYTES)
-    inside = np.arange(WORD_BYTES) < lengths[:, None]
-    letters = np.where(inside, raw[np.minimum(spots, len(raw) - 1)], 0).astype(np.uint64)
+    raw, width = np.frombuffer(data.buffers()[2], np.uint8), int(lengths[0])
+    inside = np.arange(width) < lengths[:, None]
+    letters = np.zeros(inside.shape, np.uint64)
+    letters[inside] = raw[offsets[0]:offsets[-1]]
     letters += np.uint64(1)
 
     steps = []
-    hashes = np.zeros((len(units), WORD_BYTES), np.uint64)
-    for length in range(1, PIECE_BYTES + 1):
-        starts = WORD_BYTES - length + 1
-        hashes = hashes[:, :starts] * _BASE + letters[:, length - 1:]
-        maybe = vocabulary.known[(hashes * _SPREAD) >> _BITS] & inside[:, length - 1:]
+    hashes = np.zeros(inside.shape, np.uint64)
+    for length in range(1, min(width, vocabulary.longest) + 1):
+        n = int(np.searchsorted(-lengths, -length, "right"))
+        hashes = hashes[:n, :width - length + 1] * _BASE + letters[:n, length - 1:]
+        maybe = vocabulary.known[(hashes * _SPREAD) >> _BITS] & inside[:n, length - 1:]
         rows, at = np.nonzero(maybe)
         found = hashes[rows, at]
         piece = np.minimum(np.searchsorted(vocabulary.hashes, found), len(vocabulary) - 1)
         real = vocabulary.hashes[piece] == found
         rows, at, piece = rows[real], at[real], piece[real]
         order = np.argsort(at, kind="stable")
-        cuts = np.searchsorted(at[order], np.arange(starts + 1))
-        steps += [(start + length, length, rows[order[a:b]], piece[order[a:b]])
-                  for start, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+        rows, at, piece = rows[order], at[order], piece[order]
+        cuts = np.flatnonzero(np.diff(at, prepend=-1, append=-1))
+        steps += [(int(at[a]) + length, length, rows[a:b], piece[a:b]) for a, b in zip(cuts, cuts[1:])]
     return lengths, sorted(steps, key=lambda s: s[:2])
 
 
-def forward(lengths: np.ndarray, steps: list, chances: np.ndarray) -> np.ndarray:
-    """Probability of every beginning of each unit per language, over all segmentations."""
-    reached = np.zeros((WORD_BYTES + 1, len(lengths), chances.shape[1]))
-    reached[0] = 1
+def forward(lengths: np.ndarray, steps: list, logs: np.ndarray) -> np.ndarray:
+    """Log probability of every beginning of each unit per language, over all segmentations."""
+    reached = np.full((lengths[0] + 1, len(lengths), logs.shape[1]), -np.inf)
+    reached[0] = 0
     for end, length, rows, pieces in steps:
-        reached[end, rows] += reached[end - length, rows] * chances[pieces]
+        reached[end, rows] = np.logaddexp(reached[end, rows], reached[end - length, rows] + logs[pieces])
     return reached
 
 
 def expected_pieces(units: pa.Array, counts: np.ndarray, vocabulary: Vocabulary,
                     chances: np.ndarray) -> np.ndarray:
     """How often each piece is used in the units, given ``counts`` of them in one language."""
-    lengths, steps = lattice(units, vocabulary)
-    reached = forward(lengths, steps, chances[:, None])[:, :, 0]
-    left = np.zeros_like(reached)
-    left[lengths, np.arange(len(lengths))] = counts / reached[lengths, np.arange(len(lengths))]
-    used = np.zeros(len(vocabulary))
-    for end, length, rows, pieces in reversed(steps):
-        passing = left[end, rows] * chances[pieces]
-        used += np.bincount(pieces, passing * reached[end - length, rows], len(vocabulary))
-        left[end - length, rows] += passing
+    used, logs = np.zeros(len(vocabulary)), np.log(chances)
+    for some in alike(units):
+        lengths, steps = lattice(units.take(pa.array(some)), vocabulary)
+        reached = forward(lengths, steps, logs[:, None])[:, :, 0]
+        left = np.full_like(reached, -np.inf)
+        whole = lengths, np.arange(len(lengths))
+        left[whole] = np.log(counts[some]) - reached[whole]
+        for end, length, rows, pieces in reversed(steps):
+            passing = left[end, rows] + logs[pieces]
+            used += np.bincount(pieces, np.exp(passing + reached[end - length, rows]), len(vocabulary))
+            left[end - length, rows] = np.logaddexp(left[end - length, rows], passing)
     return used
 
 
@@ -219,11 +229,10 @@ def predict(model: LanguageModel, texts: pa.Array) -> tuple[list[str], np.ndarra
     sizes = np.array([len(u) for u in units], np.int64)
     each = pa.array([u for of in units for u in of], pa.binary()).dictionary_encode()
     logs = np.zeros((len(each.dictionary), len(model.languages)))
-    vocabulary = load_vocabulary(model.path)
-    for first in range(0, len(logs), 20_000):
-        lengths, steps = lattice(each.dictionary.slice(first, 20_000), vocabulary)
-        reached = forward(lengths, steps, model.chances)
-        logs[first:first + len(lengths)] = np.log(reached[lengths, np.arange(len(lengths))])
+    vocabulary, chances = load_vocabulary(model.path), np.log(model.chances)
+    for some in alike(each.dictionary):
+        lengths, steps = lattice(each.dictionary.take(pa.array(some)), vocabulary)
+        logs[some] = forward(lengths, steps, chances)[lengths, np.arange(len(lengths))]
 
     # Sums of a text's words, by differences of running sums over words and units.
     unit_sums = np.vstack([np.zeros(logs.shape[1]), np.cumsum(logs[each.indices.to_numpy()], axis=0)])

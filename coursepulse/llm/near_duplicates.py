@@ -7,7 +7,8 @@ pivots are therefore the shingles themselves, each taken as a set of one:
 
 1. A document lies in the regions of its rarest shingles.  Two documents within the
    distance share one of their first 20 % in any common order of the shingles, so a
-   document is copied into that many regions, which is its boundary window.
+   document is copied into that many regions, which is its boundary window.  The place of
+   the first common shingle also bounds the size of the other document.
 2. Every region picks a document as pivot, the one that shares most with others, and all
    members are measured against it.  Sizes and parity sketches bound a distance from
    below by the triangle inequality and rule out nearly all far pairs; the rest is
@@ -37,6 +38,8 @@ from coursepulse.session import cut_lineage
 
 #: Words of a shingle, and the least similarity in percent.
 WIDTH, PERCENT = 5, 80
+#: Rows of a region above which they are passed on before the region ends.
+LARGE_REGION = 100_000
 #: Members of a region that one row compares with another, on average.
 BLOCK = 64
 #: Counters for shingle frequencies, and how many frequent ones are told to all tasks.
@@ -228,17 +231,80 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         _near_sets("shingles_a", "shingles_b")).select("a", "b"), "links")
 
 
-def _sizes_allow(left: Column, right: Column) -> Column:
-    """Whether sets of these sizes can be near enough: sizes differ by no more than sets do."""
-    return F.abs(left - right) * (100 + PERCENT) <= (left + right) * (100 - PERCENT)
+def shared_regions(entries: DataFrame) -> DataFrame:
+    """The entries (``region``, ``node``, ``n``, ``most``) that may have a near one in their region.
+
+    ``most`` is the largest set that an entry can be near to if no earlier shingle is common.
+    Most shingles are in one set only; they are dropped where the regions are gathered.  Two
+    that have a region to themselves become one row, with the second in ``other`` and the
+    sizes added up in ``n``.
+    """
+    names = ["region", "node", "n", "most"]
+
+    def rows(columns: list[np.ndarray], other: np.ndarray | None = None) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [*map(pa.array, columns), pa.nulls(len(columns[0]), pa.int64()) if other is None
+             else pa.array(other)], [*names, "other"])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, large, last = [np.zeros(0, np.int64)] * 4, None, None
+        for batch in batches:
+            held = [np.concatenate(c) for c in zip(held, (batch[name].to_numpy() for name in names))]
+            new = np.append(True, (np.diff(held[0]) != 0) | (np.diff(held[1]) != 0))
+            new[0] = (held[0][0], held[1][0]) != last  # tasks may repeat a node
+            held = [c[new] for c in held]
+            if not len(held[0]):
+                continue
+            cut = int(np.searchsorted(held[0], held[0][-1]))
+            if held[0][0] == large or cut == 0 and len(held[0]) > LARGE_REGION:
+                # The region does not end here, so all of it is passed on.
+                large = held[0][0]
+                end = int(np.searchsorted(held[0], large, "right"))
+                last = (held[0][end - 1], held[1][end - 1])
+                yield rows([c[:end] for c in held])
+                held, cut = [c[end:] for c in held], max(0, cut - end)
+            if cut:
+                yield from settle([c[:cut] for c in held])
+                held = [c[cut:] for c in held]
+        if len(held[0]):
+            if held[0][0] == large:
+                end = int(np.searchsorted(held[0], large, "right"))
+                yield rows([c[:end] for c in held])
+                held = [c[end:] for c in held]
+            yield from settle(held)
+
+    def settle(whole: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """Whole regions, each in ascending order of size."""
+        region, node, n, most = whole
+        first = np.flatnonzero(np.append(True, np.diff(region) != 0)) if len(region) else region
+        size = np.diff(first, append=len(region))
+        a = first[size == 2]
+        a = a[(n[a] <= most[a + 1]) & (n[a + 1] <= most[a])]
+        yield rows([region[a], node[a], n[a] + n[a + 1], most[a]], node[a + 1])
+        several = np.repeat(size > 2, size)
+        if several.any():
+            least = np.repeat(n[first], size)
+            least[first[size > 2]] = n[first[size > 2] + 1]
+            largest = np.repeat(np.maximum.reduceat(most, first), size)
+            yield rows([c[several & (least <= most) & (n <= largest)] for c in whole])
+
+    return entries.select(*names).repartition("region").sortWithinPartitions(
+        "region", "n", "node").mapInArrow(gather, "region long, node long, n long, most long, other long")
+
+
+def _may_be_first(n: Column, most: Column, other_n: Column, other_most: Column) -> Column:
+    """Whether two near sets can have the region's shingle as their first common one."""
+    return (n <= other_most) & (other_n <= most)
 
 
 def pairs_with_pivots(members: DataFrame) -> DataFrame:
     """Each region's members beside its pivot, the one that shares most with others."""
-    pivots = members.groupBy("region").agg(F.max(F.struct("shared", "n", "node")).alias("pivot"))
+    pivots = members.groupBy("region").agg(
+        F.max(F.struct("shared", "n", "node", "most")).alias("pivot"))
     pivot, n = F.col("pivot.node"), F.col("pivot.n")
     return members.join(pivots, "region").where(
-        (F.col("node") != pivot) & _sizes_allow(F.col("n"), n)).select(
+        (F.col("node") != pivot)
+        & _may_be_first(F.col("n"), F.col("most"), n, F.col("pivot.most"))).select(
         F.least("node", pivot).alias("a"), F.greatest("node", pivot).alias("b"),
         (F.col("n") + n).alias("total"))
 
@@ -254,25 +320,26 @@ def pairs_between_groups(members: DataFrame, nodes: DataFrame) -> DataFrame:
         F.max(F.struct("size", "root"))["root"].alias("main"), F.sum("size").alias("members"),
         F.max("size").alias("largest")).where("members > largest")
     rest = cut_lineage(members.join(regions, "region").join(nodes, "node").select(
-        "region", "node", "n", "root", "sketch", (F.col("root") != F.col("main")).alias("outside"),
+        "region", "node", "n", "most", "root", "sketch", (F.col("root") != F.col("main")).alias("outside"),
         F.ceil((F.col("members") - F.col("largest")) / BLOCK).alias("blocks")), "open-regions")
     blocks = (rest.where("outside")
               .groupBy("region", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"))
-              .agg(F.collect_list(F.struct("node", "n", "root", "sketch")).alias("others")))
-    near = _near_others("node", "n", "root", "sketch", "others")
+              .agg(F.collect_list(F.struct("node", "n", "most", "root", "sketch")).alias("others")))
+    near = _near_others("node", "n", "most", "root", "sketch", "others")
     return rest.join(blocks, "region").select("node", F.explode(near).alias("other")).select(
         F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
 @F.arrow_udf(ArrayType(LongType()))
-def _near_others(node: pa.Array, n: pa.Array, root: pa.Array, sketch: pa.Array,
+def _near_others(node: pa.Array, n: pa.Array, most: pa.Array, root: pa.Array, sketch: pa.Array,
                  others: pa.Array) -> pa.Array:
     rows = np.repeat(np.arange(len(node)), pc.list_value_length(others).to_numpy())
     each = others.flatten()
     sizes, other_sizes = n.to_numpy()[rows], each.field("n").to_numpy()
     allowed = (sizes + other_sizes) * (100 - PERCENT) // (100 + PERCENT)
     maybe = np.flatnonzero((root.to_numpy()[rows] != each.field("root").to_numpy())
-                           & (np.abs(sizes - other_sizes) <= allowed))
+                           & (sizes <= each.field("most").to_numpy())
+                           & (other_sizes <= most.to_numpy()[rows]))
     own, theirs = _heads(sketch), _heads(each.field("sketch"))
     differ = np.bitwise_count(own[rows[maybe]] ^ theirs[maybe])
     maybe = maybe[differ <= allowed[maybe]]
@@ -300,17 +367,13 @@ def _heads(sketches: pa.Array) -> np.ndarray:
 def link_nodes(described: DataFrame, texts: DataFrame) -> DataFrame:
     """``node`` and ``root`` of every node that has links."""
     entries = described.where("regions is not null").select(
-        "node", "n", F.explode("regions").alias("region"))
-    common = cut_lineage(
-        entries.groupBy("region").agg(
-            F.min("node").alias("a"), F.max("node").alias("b"), F.min("n").alias("least"),
-            F.max("n").alias("most"), F.count("*").alias("entries"))
-        .where((F.col("a") != F.col("b")) & (
-            (F.col("entries") > 2) | _sizes_allow(F.col("least"), F.col("most")))), "regions")
-    couples = common.where("entries = 2").select(
-        "a", "b", (F.col("least") + F.col("most")).alias("total"))
-    members = cut_lineage(entries.join(common.where("entries > 2"), "region", "left_semi")
-                          .distinct(), "members")
+        "node", "n", F.posexplode("regions").alias("place", "region")).withColumn(
+        "most", F.floor((F.col("n") - F.col("place")) * (100 + PERCENT) / PERCENT) - F.col("n"))
+    found = cut_lineage(shared_regions(entries), "regions")
+    couples = found.where("other is not null").select(
+        F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"),
+        F.col("n").alias("total"))
+    members = found.where("other is null").drop("other")
     nodes = cut_lineage(described.where("regions is not null").select("node", "sketch")
                         .dropDuplicates(["node"]), "nodes")
     shared = members.groupBy("node").agg((F.count("*") / F.max("n")).alias("shared"))

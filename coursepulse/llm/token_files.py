@@ -14,7 +14,6 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from coursepulse.functions.joins import broadcast_if_bounded
-from coursepulse.llm.words import distinct_words, text_slices
+from coursepulse.llm.words import distinct_words, remembered, text_slices
 from coursepulse.operators.running import running_totals
 from coursepulse.session import cut_lineage, scratch_path
 
@@ -38,11 +37,12 @@ CHECKPOINT, BLOCK_IDS = 256, 1 << 18
 #: Words whose ids each Python worker remembers, in about 200 bytes each.
 MEMORY_WORDS = 1_500_000
 
-#: A word that ends in ASCII punctuation without apostrophes, right after a letter.
-_PUNCTUATED = r"(?s)^(?P<core>.*\pL)(?P<rest>[!-&(-/:-@\[-`{-~]+)$"
-
 #: Letters that stay letters, one for one, in the tokenizer's lower case and normal form.
-_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_LETTERS = re.compile(f"{_LETTER}+")
+
+#: A word that ends in ASCII punctuation without apostrophes, right after such a letter.
+_PUNCTUATED = rf"(?s)^(?P<core>.*{_LETTER})(?P<rest>[!-&(-/:-@\[-`{{-~]+)$"
 
 
 class WordEncoder:
@@ -108,10 +108,10 @@ class WordEncoder:
                 lengths.reshape(-1, 2).sum(axis=1))
 
 
-@lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
+    """The encoder at ``path``, with the words that this Python worker has met."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-    return WordEncoder(path)
+    return remembered(("word encoder", path), lambda: WordEncoder(path))
 
 
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

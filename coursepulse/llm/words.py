@@ -8,7 +8,8 @@ about 2**-64 for each pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,21 @@ _VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 _VALUES[ord("A"):ord("Z") + 1] = _VALUES[ord("a"):ord("z") + 1]
 
 
+_remembered: dict[Any, Any] = {}
+
+
+def remembered(key: Any, make: Callable[[], Any]) -> Any:
+    """What ``make`` gives, kept for the next tasks of this Python worker.
+
+    A worker serves the tasks of several operators, so it keeps one thing at a time: what
+    one operator has remembered makes room for the next.
+    """
+    if key not in _remembered:
+        _remembered.clear()
+        _remembered[key] = make()
+    return _remembered[key]
+
+
 def text_slices(batch: pa.RecordBatch, column: str,
                 slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds about ``slice_bytes`` of text, or one row."""

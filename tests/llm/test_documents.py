@@ -3,9 +3,12 @@ the keys and passwords in them are random strings that open nothing."""
 
 from __future__ import annotations
 
+import base64
+import math
 import os
 import random
 import struct
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -51,18 +54,23 @@ def test_unlabelled_documents_are_not_dropped_silently(spark):
 
 
 def test_forward_pass_sums_all_segmentations():
+    """Every piece has the same chance here, so a plain pass over the file's pieces is enough."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], language.VOCABULARY)
-    vocabulary = language.load_vocabulary(path)
-    chances = np.random.default_rng(2).random((len(vocabulary), 1))
-    word = b" thing"
-    lengths, steps = language.lattice(pa.array([word], pa.binary()), vocabulary)
-    edges = {(end - size, end): chances[piece[0], 0] for end, size, _, piece in steps}
-
-    def total(at):
-        return 1.0 if at == len(word) else sum(
-            p * total(end) for (start, end), p in edges.items() if start == at)
-
-    assert language.forward(lengths, steps, chances)[len(word), 0, 0] == pytest.approx(total(0))
+    vocabulary, chance = language.load_vocabulary(path), 0.03
+    with open(path, "rb") as file:
+        pieces = {base64.b64decode(line.split()[0]) for line in file} | {bytes([b]) for b in range(256)}
+    words = pa.array([b" thing", b" internationalization" * 20, " überprüfungsverfahren".encode(), b" a"])
+    for some in language.alike(words):
+        units = words.take(pa.array(some))
+        lengths, steps = language.lattice(units, vocabulary)
+        reached = language.forward(lengths, steps, np.full((len(vocabulary), 1), np.log(chance)))
+        for i, word in enumerate(units.to_pylist()):
+            total = [Fraction(1)]
+            for end in range(1, len(word) + 1):
+                total.append(sum((total[start] for start in range(end) if word[start:end] in pieces),
+                                 Fraction(0)) * Fraction(chance))
+            exact = math.log(total[-1].numerator) - math.log(total[-1].denominator)
+            assert reached[len(word), i, 0] == pytest.approx(exact)
 
 
 def test_token_files_give_back_all_ids(spark, tmp_path):
