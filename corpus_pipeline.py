@@ -19,10 +19,11 @@ from coursepulse.session import cut_lineage, scratch_path
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: null texts and those without a letter.
 
-    Without any labelled text no language can be told, which is an error.
+    Without any labelled text no language can be told, which is an error unless there are
+    no documents at all.
     """
     model = language.train(docs)
-    if not model.languages:
+    if not model.languages and not docs.isEmpty():
         raise ValueError("no document has both a language label and words to learn from")
     found = language.language_of(model, F.col("text"))["lang_pred"]
     return docs.where(found != language.UNDETERMINED)
@@ -47,7 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the token files in training order; return each document's place in them."""
     path = scratch_path(spark, "training-tokens")
-    place = F.struct("_metadata.file_name", "_metadata.row_index", "doc_id")
+    number = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).try_cast("long")
+    place = F.struct(number.alias("part"), "_metadata.file_name", "_metadata.row_index", "doc_id")
     token_files.write_token_files(
         docs.select(place.alias("place"), "text"), path,
         os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER), key="place")
