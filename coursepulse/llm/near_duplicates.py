@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructType
 
-from coursepulse.llm.words import text_slices, windows, word_hashes
+from coursepulse.llm.words import mix, text_slices, windows, word_hashes
 from coursepulse.operators.components import connected_components
 from coursepulse.session import cut_lineage
 
@@ -237,7 +237,8 @@ def shared_regions(entries: DataFrame) -> DataFrame:
     ``most`` is the largest set that an entry can be near to if no earlier shingle is common.
     Most shingles are in one set only; they are dropped where the regions are gathered.  Two
     that have a region to themselves become one row, with the second in ``other`` and the
-    sizes added up in ``n``.
+    sizes added up in ``n``.  Other regions are named by their members, so that all shingles of
+    a passage that the same documents share make one region.
     """
     names = ["region", "node", "n", "most"]
 
@@ -286,7 +287,11 @@ def shared_regions(entries: DataFrame) -> DataFrame:
             least = np.repeat(n[first], size)
             least[first[size > 2]] = n[first[size > 2] + 1]
             largest = np.repeat(np.maximum.reduceat(most, first), size)
-            yield rows([c[several & (least <= most) & (n <= largest)] for c in whole])
+            region, *kept = (c[several & (least <= most) & (n <= largest)] for c in whole)
+            if len(region):
+                first = np.flatnonzero(np.append(True, np.diff(region) != 0))
+                name = np.bitwise_xor.reduceat(mix(kept[0].view(np.uint64)), first).view(np.int64)
+                yield rows([np.repeat(name, np.diff(first, append=len(region))), *kept])
 
     return entries.select(*names).repartition("region").sortWithinPartitions(
         "region", "n", "node").mapInArrow(gather, "region long, node long, n long, most long, other long")
@@ -373,7 +378,8 @@ def link_nodes(described: DataFrame, texts: DataFrame) -> DataFrame:
     couples = found.where("other is not null").select(
         F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"),
         F.col("n").alias("total"))
-    members = found.where("other is null").drop("other")
+    members = cut_lineage(found.where("other is null").groupBy("region", "node").agg(
+        F.max("n").alias("n"), F.max("most").alias("most")), "members")
     nodes = cut_lineage(described.where("regions is not null").select("node", "sketch")
                         .dropDuplicates(["node"]), "nodes")
     shared = members.groupBy("node").agg((F.count("*") / F.max("n")).alias("shared"))
