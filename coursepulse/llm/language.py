@@ -126,29 +126,53 @@ def lattice(units: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, list]:
     return lengths, sorted(steps, key=lambda s: s[:2])
 
 
-def forward(lengths: np.ndarray, steps: list, logs: np.ndarray) -> np.ndarray:
-    """Log probability of every beginning of each unit per language, over all segmentations."""
-    reached = np.full((lengths[0] + 1, len(lengths), logs.shape[1]), -np.inf)
-    reached[0] = 0
+class Plain:
+    """Probabilities as they are."""
+
+    zero, one, add, times, by, log = 0.0, 1.0, np.add, np.multiply, np.divide, np.log
+    of = value = np.asarray
+
+
+class Logs:
+    """Probabilities as logarithms, which takes longer but never becomes too small."""
+
+    zero, one, add, times, by, of, value = -np.inf, 0.0, np.logaddexp, np.add, np.subtract, np.log, np.exp
+    log = np.asarray
+
+
+def numbers(lengths: np.ndarray) -> type[Plain] | type[Logs]:
+    """How to count with units of these lengths.  A piece has a chance above 1e-8."""
+    return Plain if lengths[0] <= 36 else Logs
+
+
+def forward(lengths: np.ndarray, steps: list, chances: np.ndarray,
+            kind: type[Plain] | type[Logs]) -> np.ndarray:
+    """Probability of every beginning of each unit per language, over all segmentations."""
+    reached = np.full((lengths[0] + 1, len(lengths), chances.shape[1]), kind.zero)
+    reached[0] = kind.one
     for end, length, rows, pieces in steps:
-        reached[end, rows] = np.logaddexp(reached[end, rows], reached[end - length, rows] + logs[pieces])
+        reached[end, rows] = kind.add(reached[end, rows],
+                                      kind.times(reached[end - length, rows], chances[pieces]))
     return reached
 
 
 def expected_pieces(units: pa.Array, counts: np.ndarray, vocabulary: Vocabulary,
                     chances: np.ndarray) -> np.ndarray:
     """How often each piece is used in the units, given ``counts`` of them in one language."""
-    used, logs = np.zeros(len(vocabulary)), np.log(chances)
+    used = np.zeros(len(vocabulary))
     for some in alike(units):
         lengths, steps = lattice(units.take(pa.array(some)), vocabulary)
-        reached = forward(lengths, steps, logs[:, None])[:, :, 0]
-        left = np.full_like(reached, -np.inf)
+        kind = numbers(lengths)
+        each = kind.of(chances)
+        reached = forward(lengths, steps, each[:, None], kind)[:, :, 0]
+        left = np.full_like(reached, kind.zero)
         whole = lengths, np.arange(len(lengths))
-        left[whole] = np.log(counts[some]) - reached[whole]
+        left[whole] = kind.by(kind.of(counts[some]), reached[whole])
         for end, length, rows, pieces in reversed(steps):
-            passing = left[end, rows] + logs[pieces]
-            used += np.bincount(pieces, np.exp(passing + reached[end - length, rows]), len(vocabulary))
-            left[end - length, rows] = np.logaddexp(left[end - length, rows], passing)
+            passing = kind.times(left[end, rows], each[pieces])
+            used += np.bincount(pieces, kind.value(kind.times(passing, reached[end - length, rows])),
+                                len(vocabulary))
+            left[end - length, rows] = kind.add(left[end - length, rows], passing)
     return used
 
 
@@ -229,10 +253,12 @@ def predict(model: LanguageModel, texts: pa.Array) -> tuple[list[str], np.ndarra
     sizes = np.array([len(u) for u in units], np.int64)
     each = pa.array([u for of in units for u in of], pa.binary()).dictionary_encode()
     logs = np.zeros((len(each.dictionary), len(model.languages)))
-    vocabulary, chances = load_vocabulary(model.path), np.log(model.chances)
+    vocabulary = load_vocabulary(model.path)
     for some in alike(each.dictionary):
         lengths, steps = lattice(each.dictionary.take(pa.array(some)), vocabulary)
-        logs[some] = forward(lengths, steps, chances)[lengths, np.arange(len(lengths))]
+        kind = numbers(lengths)
+        reached = forward(lengths, steps, kind.of(model.chances), kind)
+        logs[some] = kind.log(reached[lengths, np.arange(len(lengths))])
 
     # Sums of a text's words, by differences of running sums over words and units.
     unit_sums = np.vstack([np.zeros(logs.shape[1]), np.cumsum(logs[each.indices.to_numpy()], axis=0)])

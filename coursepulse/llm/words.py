@@ -8,6 +8,7 @@ about 2**-64 for each pair.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -51,10 +52,19 @@ def remembered(key: Any, make: Callable[[], Any]) -> Any:
     """
     if key not in _remembered:
         _remembered.clear()
+        release_memory()
         _remembered[key] = make()
     return _remembered[key]
 
 
+def release_memory() -> None:
+    """Give back memory that no array needs any more; waiting Python workers would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not in every C library
+    if trim:
+        trim(0)
+
+
 def text_slices(batch: pa.RecordBatch, column: str,
                 slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds about ``slice_bytes`` of text, or one row."""
@@ -64,6 +74,7 @@ def text_slices(batch: pa.RecordBatch, column: str,
     for start, end in zip(cuts, cuts[1:]):
         if end > start:
             yield batch.slice(start, end - start)
+    release_memory()
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -53,24 +53,27 @@ def test_unlabelled_documents_are_not_dropped_silently(spark):
         corpus_pipeline.keep_known_languages(spark, documents(spark, ["a text", "more text"]), "")
 
 
-def test_forward_pass_sums_all_segmentations():
+def test_forward_pass_sums_all_segmentations(monkeypatch):
     """Every piece has the same chance here, so a plain pass over the file's pieces is enough."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], language.VOCABULARY)
     vocabulary, chance = language.load_vocabulary(path), 0.03
+    monkeypatch.setattr(language, "LATTICE_BYTES", 40)
     with open(path, "rb") as file:
         pieces = {base64.b64decode(line.split()[0]) for line in file} | {bytes([b]) for b in range(256)}
-    words = pa.array([b" thing", b" internationalization" * 20, " überprüfungsverfahren".encode(), b" a"])
+    words = pa.array([b" thing", b" donaudampfschifffahrtsgesellschaft", b" internationalization" * 20, " überprüfungsverfahren".encode(), b" a"])
     for some in language.alike(words):
         units = words.take(pa.array(some))
         lengths, steps = language.lattice(units, vocabulary)
-        reached = language.forward(lengths, steps, np.full((len(vocabulary), 1), np.log(chance)))
+        kind = language.numbers(lengths)
+        chances = kind.of(np.full((len(vocabulary), 1), chance))
+        reached = language.forward(lengths, steps, chances, kind)
         for i, word in enumerate(units.to_pylist()):
             total = [Fraction(1)]
             for end in range(1, len(word) + 1):
                 total.append(sum((total[start] for start in range(end) if word[start:end] in pieces),
                                  Fraction(0)) * Fraction(chance))
             exact = math.log(total[-1].numerator) - math.log(total[-1].denominator)
-            assert reached[len(word), i, 0] == pytest.approx(exact)
+            assert kind.log(reached[len(word), i, 0]) == pytest.approx(exact)
 
 
 def test_token_files_give_back_all_ids(spark, tmp_path):
