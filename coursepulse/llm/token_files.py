@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from coursepulse.functions.joins import broadcast_if_bounded
-from coursepulse.llm.words import distinct_words, remembered, text_slices
+from coursepulse.llm.words import SLICE_BYTES, distinct_words, remembered, text_slices
 from coursepulse.operators.running import running_totals
 from coursepulse.session import cut_lineage, scratch_path
 
@@ -34,8 +34,10 @@ TOKENIZER, END_ID = "word_bpe_49k.json", 1
 MAX_BITS = 20
 #: Ids between two checkpoints, and about as many ids as a block holds.
 CHECKPOINT, BLOCK_IDS = 256, 1 << 18
-#: Words whose ids each Python worker remembers, in about 200 bytes each.
+#: Words whose ids each Python worker remembers, in about 250 bytes each.
 MEMORY_WORDS = 1_500_000
+#: Bytes of text encoded at once for each remembered word, up to the usual slice.
+WORD_BYTES = 5
 
 #: Letters that stay letters, one for one, in the tokenizer's lower case and normal form.
 _LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
@@ -54,7 +56,8 @@ class WordEncoder:
     is encoded as a whole, since the tokenizer finds the name first.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, memory_words: int):
+        self.memory_words = memory_words
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         names = self.tokenizer.get_vocab()
@@ -77,7 +80,7 @@ class WordEncoder:
             rest = pc.if_else(whole, pa.scalar("", rest.type), rest)
         parts = pa.concat_arrays([core, rest]).dictionary_encode()
         names = parts.dictionary.to_pylist()
-        if len(self.rows) > MEMORY_WORDS:
+        if len(self.rows) > self.memory_words:
             self._forget()
         plain, other = [], []
         known = list(map(self.rows.get, names))
@@ -108,10 +111,10 @@ class WordEncoder:
                 lengths.reshape(-1, 2).sum(axis=1))
 
 
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, memory_words: int = MEMORY_WORDS) -> WordEncoder:
     """The encoder at ``path``, with the words that this Python worker has met."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-    return remembered(("word encoder", path), lambda: WordEncoder(path))
+    return remembered(("word encoder", path, memory_words), lambda: WordEncoder(path, memory_words))
 
 
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -233,16 +236,17 @@ def stored_ids(batch: pa.RecordBatch) -> np.ndarray:
     return np.frombuffer(data.buffers()[2], f"<u{(end - first) // n}", n, first)
 
 
-def encode_documents(documents: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
+def encode_documents(documents: DataFrame, tokenizer: str, end_id: int = END_ID,
+                     memory_words: int = MEMORY_WORDS) -> DataFrame:
     """``key`` and ``text`` to ``key``, ``n_tokens`` and ``ids``.
 
     The ids are little-endian, in 16 bits each if the whole vocabulary fits, else in 32.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer)
+        encoder = word_encoder(tokenizer, memory_words)
         width = 2 if max(len(encoder.ends_word) - 1, end_id) < 1 << 16 else 4
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", min(SLICE_BYTES, memory_words * WORD_BYTES)):
                 ids, sizes = text_ids(encoder, part["text"], end_id)
                 yield pa.RecordBatch.from_arrays(
                     [part["key"], pa.array(sizes), binary_runs(ids, sizes, width)],
@@ -270,16 +274,19 @@ def count_ids(encoded: DataFrame) -> dict[int, int]:
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer: str, key: str = "doc_id",
-                      text: str = "text", end_id: int = END_ID) -> None:
+                      text: str = "text", end_id: int = END_ID,
+                      memory_words: int = MEMORY_WORDS) -> None:
     """Write the ids of all texts below ``path``: ``codebook`` and ``blocks``.
 
+    With fewer ``memory_words`` each Python worker needs less memory and more time.
+
     Documents lie in ascending order of ``key``, nulls first; rows with one key are
     documents of their own in an order that reruns keep.  A null text is empty and has
     the end id only.  Other columns are ignored.  An empty table has no blocks.
     """
     spark = documents.sparkSession
     named = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    encoded = cut_lineage(encode_documents(named, tokenizer, end_id), "token-ids")
+    encoded = cut_lineage(encode_documents(named, tokenizer, end_id, memory_words), "token-ids")
     lengths = code_lengths(count_ids(encoded))
     spark.createDataFrame(sorted(lengths.items()), "id long, bits int").write.parquet(
         f"{path}/codebook")
