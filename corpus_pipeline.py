@@ -16,6 +16,11 @@ from coursepulse.llm import contamination, language, mixing, near_duplicates, to
 from coursepulse.session import cut_lineage, scratch_path
 
 
+#: Words that a Python worker remembers while it encodes: few, since the executors' own memory
+#: is well filled after the stages before.
+WORKER_WORDS = 200_000
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: null texts and those without a letter.
 
@@ -52,7 +57,8 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     place = F.struct(number.alias("part"), "_metadata.file_name", "_metadata.row_index", "doc_id")
     token_files.write_token_files(
         docs.select(place.alias("place"), "text"), path,
-        os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER), key="place")
+        os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER), key="place",
+        memory_words=WORKER_WORDS)
     return token_files.read_token_files(spark, path).select(
         "key.doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
