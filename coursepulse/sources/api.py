@@ -15,6 +15,10 @@ NULL rather than failing the job.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from coursepulse.functions.columns import GRADE_TYPE
@@ -67,14 +71,16 @@ def parsed_body() -> Column:
     """The body as a variant; NULL when it is not one whole JSON value.
 
     The parser stops after a first value, so the body must also parse as an element of
-    a list and as a field, which text behind it would spoil.  A large body that does
-    not parse raises an error, since its size may be the reason.
+    a list and as a field, which text behind it would spoil.  A large body that begins and
+    ends like JSON but does not parse raises an error, since its size may be the reason.
     """
     parsed = F.try_parse_json("body")
     whole = (parsed.isNotNull() & F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).isNotNull()
              & F.try_parse_json(F.concat(F.lit('{"v":'), "body", F.lit("}"))).isNotNull())
     return F.when(whole, parsed).when(
-        F.octet_length("body") >= LARGE_BODY,
+        (F.octet_length("body") >= LARGE_BODY)
+        & F.btrim("body", F.lit(" \t\r\n")).substr(1, 1).isin("{", "[")
+        & F.substring(F.btrim("body", F.lit(" \t\r\n")), -1, 1).isin("}", "]"),
         F.raise_error(F.concat(F.lit("too large to parse: body of call "), "call_id"))
         .cast("string").try_cast("variant"))
 
@@ -252,39 +258,40 @@ def parse_grade_items(latest: DataFrame) -> DataFrame:
                     F.col("g.grademax").alias("max_grade")))
 
 
+class _Number(str):
+    """A number as the body writes it."""
+
+
+def leaves(body: str) -> Iterator[tuple[str, str | None]]:
+    """Path and text of each leaf of a JSON text, in order."""
+    waiting = [("", json.loads(body, parse_int=_Number, parse_float=_Number))]
+    while waiting:
+        path, value = waiting.pop()
+        if isinstance(value, dict):
+            waiting += [(f"{path}[{key}]" if path else key, inner)
+                        for key, inner in reversed(value.items())]
+        elif isinstance(value, list):
+            waiting += [(f"{path}[{i}]", inner) for i, inner in reversed([*enumerate(value)])]
+        else:
+            yield path, value if value is None or isinstance(value, str) else str(value).lower()
+
+
 def flatten_bodies(good: DataFrame) -> DataFrame:
     """``(call_id, path, value)`` per JSON leaf of each body.
 
     Paths follow the request-parameter encoding: a top-level key bare, nested
     keys and list positions in brackets (``a[0][id]``; a top-level list starts
-    ``[0]``); a body that is one value has an empty path.  Strings lose their quotes, other leaves keep their JSON text and
-    JSON null gives NULL; empty lists and objects give no row.  Each nesting
-    level is one ``variant_explode`` step over the whole table.
+    ``[0]``); a body that is one value has an empty path.  Strings lose their quotes, other
+    leaves keep their JSON text and JSON null gives NULL; empty lists and objects give no row.
+    Of a key that an object repeats the last value counts.
     """
-    spark = good.sparkSession
-    frontier = good.select("call_id", F.lit("").alias("path"),
-                           F.try_parse_json("body").alias("v"))
-    leaves = []
-    while True:
-        kind = F.schema_of_variant("v")
-        is_container = kind.startswith("OBJECT") | kind.startswith("ARRAY")
-        leaves.append(frontier.where(~is_container).select(
-            "call_id", "path",
-            F.when(F.is_variant_null("v"), F.lit(None).cast("string"))
-            .when(kind == "STRING", F.try_variant_get("v", "$", "string"))
-            .otherwise(F.to_json("v")).alias("value")))
-        containers = frontier.where(is_container)
-        if containers.limit(1).count() == 0:
-            break
-        containers.createOrReplaceTempView("_coursepulse_frontier")
-        frontier = spark.sql("""
-            SELECT f.call_id,
-                   CASE WHEN e.key IS NOT NULL AND f.path = '' THEN e.key
-                        WHEN e.key IS NOT NULL THEN f.path || '[' || e.key || ']'
-                        ELSE f.path || '[' || CAST(e.pos AS STRING) || ']' END AS path,
-                   e.value AS v
-            FROM _coursepulse_frontier f, LATERAL variant_explode(f.v) e""")
-    out = leaves[0]
-    for part in leaves[1:]:
-        out = out.unionByName(part)
-    return out
+    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for call, body in zip(batch["call_id"], batch["body"]):
+                found = list(leaves(body.as_py()))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([call.as_py()] * len(found), pa.int64()),
+                     pa.array([path for path, _ in found], pa.string()),
+                     pa.array([value for _, value in found], pa.string())], ["call_id", "path", "value"])
+
+    return good.select("call_id", "body").mapInArrow(flatten, "call_id long, path string, value string")

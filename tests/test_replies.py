@@ -23,16 +23,24 @@ def test_only_one_whole_json_value_is_good(spark):
     assert [i for i, ok in sorted(found.items()) if ok] == [1, 2, 4, 9]
 
 
-def test_a_large_body_that_does_not_parse_raises(spark):
-    df = replies(spark, ['{"a":"' + "x" * api.LARGE_BODY + '"} junk'])
+def test_large_bodies_fail_unless_they_look_like_json(spark, monkeypatch):
+    monkeypatch.setattr(api, "LARGE_BODY", 1000)
+    page, cut = "<html>" + "x" * 1000 + "</html>", ' {"a":"' + "x" * 1000 + "}\n"
+    found = api.classify_replies(replies(spark, [page, '{"a":"' + "x" * 1000 + '"}'])).select("ok")
+    assert [r.ok for r in found.collect()] == [False, True]
     with pytest.raises(Exception, match="too large to parse"):
-        api.classify_replies(df).select("ok").collect()
-
-
-def test_deep_bodies_keep_their_leaves(spark):
-    df = replies(spark, ["[" * 70 + "5" + "]" * 70, '"alone"'])
-    rows = {r.call_id: (r.path, r.value) for r in api.flatten_bodies(df).collect()}
-    assert rows == {0: ("[0]" * 70, "5"), 1: ("", "alone")}
+        api.classify_replies(replies(spark, [cut])).select("ok").collect()
+
+
+def test_bodies_keep_their_leaves(spark):
+    bodies = ["[" * 70 + "5" + "]" * 70, '"alone"',
+              '{"a":[{"id":10.0,"on":true},null,[],{}],"b":{"c":1e5,"d":"\\u00e9 1"},"b2":-0.50,"b2":7}']
+    rows = {}
+    for r in api.flatten_bodies(replies(spark, bodies)).collect():
+        rows.setdefault(r.call_id, {})[r.path] = r.value
+    assert rows == {0: {"[0]" * 70: "5"}, 1: {"": "alone"},
+                    2: {"a[0][id]": "10.0", "a[0][on]": "true", "a[1]": None, "b[c]": "1e5",
+                        "b[d]": "é 1", "b2": "7"}}
 
 
 def test_incomplete_runs_are_stopped(spark, tmp_path):
