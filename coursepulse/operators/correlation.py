@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from coursepulse.operators.prepare import feature_position, ranks_of_values
+from coursepulse.session import cut_lineage
 
 
 def feature_pairs(kept: DataFrame, by: list[str]) -> DataFrame:
@@ -35,10 +36,17 @@ def complete_pairs(long: DataFrame, kept: DataFrame, by: list[str],
             .where(feature_position("feature_a") < feature_position("feature_b")))
 
 
-def _ranked(pairs: DataFrame, by: list[str], value: str) -> DataFrame:
-    """Average rank of ``value`` within each group and pair, joined back."""
+def _ranked(pairs: DataFrame, by: list[str]) -> DataFrame:
+    """Average ranks ``r_a`` and ``r_b`` within each group and pair, joined back."""
     group = [*by, "feature_a", "feature_b"]
-    return pairs.join(ranks_of_values(pairs, group, value, f"r_{value}"), [*group, value])
+    sides = F.inline(F.array(*[F.struct(F.lit(s).alias("side"), F.col(s).alias("value")) for s in "ab"]))
+    ranks = cut_lineage(ranks_of_values(pairs.select(*group, sides), [*group, "side"], "value", "rank"),
+                        "ranks")
+    for side in "ab":
+        own = ranks.where(F.col("side") == side).select(
+            *group, F.col("value").alias(side), F.col("rank").alias(f"r_{side}"))
+        pairs = pairs.join(own, [*group, side])
+    return pairs
 
 
 def pearson(x: str, y: str) -> F.Column:
@@ -54,7 +62,7 @@ def pair_correlations(long: DataFrame, kept: DataFrame, by: list[str],
     """
     pairs = complete_pairs(long, kept, by, key)
     if method == "spearman":
-        pairs = _ranked(_ranked(pairs, by, "a"), by, "b")
+        pairs = _ranked(pairs, by)
         x, y = "r_a", "r_b"
     elif method == "pearson":
         x, y = "a", "b"

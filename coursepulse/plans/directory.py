@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from coursepulse.functions.joins import broadcast_if_bounded
 from coursepulse.operators import directory as ops
 from coursepulse.operators.current import CURRENT_TABLES_SQL, current_runs
 from coursepulse.plans.analysis import FEATURES_CTE
 from coursepulse.plans.context import CourseData
+from coursepulse.session import scratch_path
+from coursepulse.sinks.staging import publish, read_course_features
 from coursepulse.sources import api
 from coursepulse.sources.tables import Tables
 
@@ -55,16 +58,20 @@ def select_courses(spark: SparkSession, root: str,
     return ops.select_courses(wanted_courses(tables, course_ids), tables.courses)
 
 
-def course_features_lookup(spark: SparkSession, root: str,
-                           course_ids: list[int] | None = None) -> DataFrame:
-    """Feature rows of the requested courses, built from their activity only.
+def course_features_lookup(spark: SparkSession, root: str, course_ids: list[int] | None = None,
+                           published: str | None = None) -> DataFrame:
+    """Feature rows of the requested courses from the published table; unknown ids give nothing.
 
-    Unknown ids give nothing.
+    Without a published table the requested courses are built and published first.
     """
     tables = Tables(spark, root)
-    runs = current_runs(tables.extraction_runs).join(
-        wanted_courses(tables, course_ids), "course_id", "left_semi")
-    return CourseData(spark, root, runs=runs).features()
+    wanted = wanted_courses(tables, course_ids).distinct()
+    if published is None:
+        runs = current_runs(tables.extraction_runs).join(wanted, "course_id", "left_semi")
+        published = scratch_path(spark, "published-features")
+        publish(spark, CourseData(spark, root, runs=runs).features(), published)
+    return read_course_features(spark, published).join(
+        broadcast_if_bounded(wanted), "course_id", "left_semi")
 
 
 def lookup_courses(spark: SparkSession, root: str) -> DataFrame:

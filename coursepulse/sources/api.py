@@ -124,7 +124,11 @@ def latest_good_replies(responses: DataFrame) -> DataFrame:
     The choice is an aggregate over the request key, pre-aggregated in every
     task, so repeated fetches of one request collapse before the shuffle.
     """
-    good, _ = split_api_errors(responses)
+    return latest_replies(split_api_errors(responses)[0])
+
+
+def latest_replies(good: DataFrame) -> DataFrame:
+    """The reply with the latest ``fetched_at`` per request, of replies known to be good."""
     columns = good.columns
     latest = F.max_by(F.struct(*columns), F.struct("fetched_at", "call_id"))
     return (good.groupBy(*request_key()).agg(latest.alias("r"))

@@ -7,7 +7,7 @@ from coursepulse.operators.features import BUILD_STUDENT_FEATURES_SQL, FEATURE_T
 from coursepulse.plans import storage
 from coursepulse.session import scratch_path
 from coursepulse.sinks.csv import read_features_csv, write_features_csv
-from coursepulse.sinks.snapshots import read_snapshot
+from coursepulse.sinks.batches import read_current
 from coursepulse.sinks.staging import publish, write_staging
 from coursepulse.sources.tables import Tables
 from oracle import assert_same_rows, data_root
@@ -54,7 +54,7 @@ def test_publish_replaces_only_listed_courses(spark):
     assert sorted(map(tuple, out.collect())) == [(1, "z"), (2, "c")]
     again = publish(spark, batch, path, cleared)
     assert sorted(map(tuple, again.collect())) == [(1, "z"), (2, "c")]
-    assert read_snapshot(spark, path, batch).count() == 2
+    assert read_current(spark, path, "course_id", batch).count() == 2
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.1"])
