@@ -9,6 +9,9 @@ folder of its own below the warehouse.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,6 +68,27 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/coursepulse/{name}-{uuid.uuid4().hex}"
 
 
+#: Paths that :func:`cut_lineage` has written inside :func:`temporary_tables`.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`cut_lineage` writes inside, once the block has ended well.
+
+    What is needed afterwards must have been written to a path of its own by then.
+    """
+    paths: list[str] = []
+    outer = _temporary.set(paths)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+    for path in paths:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared folder and read it back.
 
@@ -75,6 +99,9 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
+    made = _temporary.get()
+    if made is not None:
+        made.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
