@@ -34,7 +34,7 @@ from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, Stru
 
 from coursepulse.llm.words import mix, text_slices, windows, word_hashes
 from coursepulse.operators.components import connected_components
-from coursepulse.session import cut_lineage
+from coursepulse.session import cut_lineage, scratch_path, temporary_tables
 
 #: Words of a shingle, and the least similarity in percent.
 WIDTH, PERCENT = 5, 80
@@ -433,10 +433,13 @@ def without_near_duplicates(documents: DataFrame, key: str = "doc_id",
     """One document of each group, the one with the smallest key, with its columns as they
     are.  ``documents`` must be read from files: a row's place in its file names it in every
     pass, however Spark splits the files."""
+    spark, path = documents.sparkSession, scratch_path(documents.sparkSession, "near-duplicates")
     place = F.struct("_metadata.file_path", "_metadata.row_index")
-    gone = find_groups(documents, key, text, place).where(~F.col("stays")).select(
-        F.col("row").alias("__row"))
-    return documents.withColumn("__row", place).join(gone, "__row", "left_anti").drop("__row")
+    with temporary_tables(spark):
+        find_groups(documents, key, text, place).where(~F.col("stays")).select(
+            F.col("row").alias("__row")).write.parquet(path)
+    return documents.withColumn("__row", place).join(spark.read.parquet(path), "__row", "left_anti"
+                                                    ).drop("__row")
 
 
 def group_documents(spark: SparkSession, tables_root: str) -> DataFrame:

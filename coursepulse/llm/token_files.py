@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from coursepulse.functions.joins import broadcast_if_bounded
 from coursepulse.llm.words import SLICE_BYTES, distinct_words, remembered, text_slices
 from coursepulse.operators.running import running_totals
-from coursepulse.session import cut_lineage, scratch_path
+from coursepulse.session import cut_lineage, scratch_path, temporary_tables
 
 #: Tokenizer file below the tokenizer folder, and the id that ends every document.
 TOKENIZER, END_ID = "word_bpe_49k.json", 1
@@ -284,8 +284,14 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, key: str
     documents of their own in an order that reruns keep.  A null text is empty and has
     the end id only.  Other columns are ignored.  An empty table has no blocks.
     """
-    spark = documents.sparkSession
-    named = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    with temporary_tables(documents.sparkSession):
+        _write_token_files(documents.select(F.col(key).alias("key"), F.col(text).alias("text")), path,
+                           tokenizer, end_id, memory_words)
+
+
+def _write_token_files(named: DataFrame, path: str, tokenizer: str, end_id: int,
+                       memory_words: int) -> None:
+    spark = named.sparkSession
     encoded = cut_lineage(encode_documents(named, tokenizer, end_id, memory_words), "token-ids")
     lengths = code_lengths(count_ids(encoded))
     spark.createDataFrame(sorted(lengths.items()), "id long, bits int").write.parquet(
