@@ -10,6 +10,7 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 @pytest.fixture(scope="session")
 def spark():
     from coursepulse.session import build_session
-    session = build_session(master="local[4]", app_name="coursepulse-tests", shuffle_partitions=4)
+    session = build_session(master="local[4]", app_name="coursepulse-tests", shuffle_partitions=4,
+                            conf={"spark.driver.memory": "4g"})
     yield session
     session.stop()
