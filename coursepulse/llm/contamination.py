@@ -1,18 +1,20 @@
 """Finding benchmark items in documents by greedy string tiling.
 
-A seed is a run of ``MIN_WORDS`` words that a document and an item share.  Seeds that
-continue each other are one match.  The longest match is marked first, then the longest
-of what is left without marked words, and so on, so every word counts once and an item
-whose parts lie in another order is still covered.  An item has leaked into a document
-when the tiles cover a large share of its words.
-
-Case does not matter.  The benchmark is sent to all tasks in blocks of bounded size, so each block takes one
-pass over the documents and nothing is shuffled.
+A seed is a run of ``MIN_WORDS`` words that a document and an item share.  Where an item's
+shared seeds could cover enough of it, the two are tiled: running Karp-Rabin hashes find
+the longest match, which is marked, then the longest of what is left without marked
+words, and so on.  So every word counts once, and an item whose parts lie in another
+order is still covered.  An item has leaked into a document when the tiles cover a large
+share of its words.
+
+Case does not matter.  The benchmark is sent to all tasks in blocks of bounded size, so
+each block takes one pass over the documents and nothing is shuffled.  Tiling needs memory
+for the words of both texts, not for their pairs of equal words.
 """
 
 from __future__ import annotations
 
-import heapq
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -23,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.llm.words import text_slices, windows, word_hashes
+from coursepulse.llm.words import RollingHash, text_slices, windows, word_hashes
 
 #: Words of the shortest tile.  An item of fewer words must occur as a whole.
 MIN_WORDS = 5
@@ -37,99 +39,147 @@ Tile = tuple[int, int, int]
 
 @dataclass(frozen=True)
 class Seeds:
-    """Runs of equal width in benchmark items, ordered by hash."""
+    """The different runs of equal width in each benchmark item, ordered by hash."""
 
     width: int
     hashes: np.ndarray
     items: np.ndarray
-    places: np.ndarray
+    counts: np.ndarray
+
+    def items_in(self, hashes: np.ndarray, least_words: np.ndarray) -> np.ndarray:
+        """Items of which the given runs, all different, could cover ``least_words`` each."""
+        low = np.searchsorted(self.hashes, hashes)
+        n = np.searchsorted(self.hashes, hashes, "right") - low
+        seed = np.arange(n.sum()) + np.repeat(low - (np.cumsum(n) - n), n)
+        items, of = np.unique(self.items[seed], return_inverse=True)
+        reach = np.bincount(of, self.counts[seed], len(items)) * self.width
+        return items[reach >= least_words[items]]
 
 
 @dataclass(frozen=True)
 class Benchmark:
-    """A block of items: their ids, lengths in words and seeds."""
+    """A block of items: their ids, lengths in words, words and seeds."""
 
     ids: list
     lengths: np.ndarray
+    words: np.ndarray
+    offsets: np.ndarray
     seeds: list[Seeds]
 
 
 def index_items(ids: list, texts: list[str | None]) -> Benchmark:
     """Index the items' seeds.  Items without words match nothing."""
-    hashes, offsets = word_hashes(pc.utf8_lower(pa.array(texts, pa.string())))
+    words, offsets = word_hashes(pc.utf8_lower(pa.array(texts, pa.string())))
     lengths = np.diff(offsets)
     seeds = []
     for width in range(1, MIN_WORDS + 1):
-        of = np.flatnonzero(lengths == width if width < MIN_WORDS else lengths >= width)
-        if len(of):
-            found, first = windows(hashes, offsets, width)
-            n = np.diff(first)
-            item = np.repeat(np.arange(len(ids)), n)
-            place = np.arange(len(found)) - np.repeat(first[:-1], n)
-            kept = np.isin(item, of)
-            order = np.argsort(found[kept], kind="stable")
-            seeds.append(Seeds(width, found[kept][order], item[kept][order], place[kept][order]))
-    return Benchmark(ids, lengths, seeds)
-
-
-def greedy_tiles(starts: np.ndarray, places: np.ndarray, width: int) -> list[Tile]:
-    """Tiles (start in the document, start in the item, words), the longest first.
-
-    ``starts`` and ``places`` say where the shared seeds lie in document and item.
+        wanted = lengths == width if width < MIN_WORDS else lengths >= width
+        if wanted.any():
+            found, first = windows(words, offsets, width)
+            item = np.repeat(np.arange(len(ids), dtype=np.int32), np.diff(first))
+            found, item = found[wanted[item]], item[wanted[item]]
+            order = np.lexsort((item, found))
+            found, item = found[order], item[order]
+            new = np.flatnonzero(np.r_[True, (np.diff(item) != 0) | (found[1:] != found[:-1])])
+            counts = np.diff(np.r_[new, len(item)]).astype(np.int32)
+            seeds.append(Seeds(width, found[new], item[new], counts))
+    return Benchmark(ids, lengths, words, offsets, seeds)
+
+
+def free_words(free: np.ndarray) -> np.ndarray:
+    """How many words in a row are free from each place on."""
+    places = np.arange(len(free))
+    ends = np.minimum.accumulate(np.where(free, len(free), places)[::-1])[::-1]
+    return ends - places
+
+
+def greedy_tiles(text: np.ndarray, item: np.ndarray, width: int,
+                 free: np.ndarray | None = None) -> list[Tile]:
+    """Tiles (start in the text, start in the item, words) of at least ``width`` words, the
+    longest first and of equal ones the first in the text, then in the item.
+
+    Both are rows of word hashes.  Only words of the text that are ``free`` take part.
     """
-    order = np.lexsort((starts, starts - places))
-    starts, places = starts[order], places[order]
-    breaks = np.flatnonzero((np.diff(starts) != 1) | (np.diff(places) != 1)) + 1
-    heap = [(-(end - first + width - 1), int(starts[first]), int(places[first]))
-            for first, end in zip([0, *breaks], [*breaks, len(starts)])]
-    heapq.heapify(heap)
-    in_document, in_item, tiles = set(), set(), []
-    while heap:
-        size, start, place = heapq.heappop(heap)
-        free = [start + k not in in_document and place + k not in in_item for k in range(-size)]
-        if all(free):
-            tiles.append((start, place, int(-size)))
-            in_document.update(range(start, start - size))
-            in_item.update(range(place, place - size))
-            continue
-        k = 0
-        while k < -size:  # what is left between marked words competes again
-            run = k
-            while run < -size and free[run]:
-                run += 1
-            if run - k >= width:
-                heapq.heappush(heap, (k - run, start + k, place + k))
-            k = run + 1
+    sides = (RollingHash(text), RollingHash(item))
+    open_words = (np.ones(len(text), bool) if free is None else free.copy(),
+                  np.ones(len(item), bool))
+    tiles: list[Tile] = []
+
+    def shared(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Where free runs of this length start that both have, and their hashes."""
+        starts, places = (np.flatnonzero(left >= length) for left in rows)
+        in_text, in_item = sides[0].of(starts, length), sides[1].of(places, length)
+        both, back = np.isin(in_text, in_item), np.isin(in_item, in_text)
+        return starts[both], in_text[both], places[back], in_item[back]
+
+    longest = min(len(text), len(item))
+    while longest >= width:
+        rows = tuple(free_words(side) for side in open_words)
+        low, high = width - 1, min(longest, *(int(left.max()) for left in rows))
+        while low < high:  # a shared run holds shared runs of every smaller length
+            middle = (low + high + 1) // 2
+            low, high = (middle, high) if len(shared(middle)[0]) else (low, middle - 1)
+        if low < width:
+            break
+        starts, in_text, places, in_item = shared(low)
+        mark_matches(starts.tolist(), in_text.tolist(), places.tolist(), in_item.tolist(),
+                     low, open_words, tiles)
+        longest = low - 1
     return tiles
 
 
+def mark_matches(starts: list[int], in_text: list[int], places: list[int], in_item: list[int],
+                 length: int, open_words: tuple[np.ndarray, np.ndarray],
+                 tiles: list[Tile]) -> None:
+    """Tile all matches of one length that do not overlap, and close their words.
+
+    All runs were free before and all tiles are equally long, so a run is still free if its
+    two ends are.
+    """
+    text_open, item_open = open_words
+    waiting = defaultdict(list)
+    for place, value in zip(reversed(places), reversed(in_item)):
+        waiting[value].append(place)
+    taken = 0
+    for start, value in zip(starts, in_text):
+        if start < taken:
+            continue
+        left = waiting[value]
+        while left and not (item_open[left[-1]] and item_open[left[-1] + length - 1]):
+            left.pop()
+        if left:
+            place = left.pop()
+            tiles.append((start, place, length))
+            taken = start + length
+            text_open[start:taken] = False
+            item_open[place:place + length] = False
+
+
 def find_items(texts: pa.Array, benchmark: Benchmark,
                coverage: float) -> list[tuple[int, int, list[Tile]]]:
     """(text, item, tiles) wherever the tiles cover at least ``coverage`` of the item."""
-    hashes, offsets = word_hashes(pc.utf8_lower(texts))
+    words, offsets = word_hashes(pc.utf8_lower(texts))
+    wanted = coverage * benchmark.lengths - 1e-9
     out = []
     for seeds in benchmark.seeds:
-        found, first = windows(hashes, offsets, seeds.width)
-        low = np.searchsorted(seeds.hashes, found)
-        hit = np.flatnonzero(seeds.hashes[np.minimum(low, len(seeds.hashes) - 1)] == found)
-        low, high = low[hit], np.searchsorted(seeds.hashes, found[hit], "right")
-        n = high - low
-        seed = np.arange(n.sum()) + np.repeat(low - (np.cumsum(n) - n), n)
-        at = np.repeat(hit, n)
-        text = np.searchsorted(first, at, "right") - 1
-        item, place, start = seeds.items[seed], seeds.places[seed], at - first[text]
-        order = np.lexsort((item, text))
-        text, item, place, start = text[order], item[order], place[order], start[order]
-        breaks = np.flatnonzero((np.diff(text) != 0) | (np.diff(item) != 0)) + 1
-        for a, b in zip([0, *breaks], [*breaks, len(text)]):
-            if a == b:
-                continue
-            wanted = coverage * benchmark.lengths[item[a]]
-            if len(np.unique(place[a:b])) * seeds.width < wanted:
-                continue  # even tiles without any overlap would not suffice
-            tiles = greedy_tiles(start[a:b], place[a:b], seeds.width)
-            if sum(t[2] for t in tiles) >= wanted - 1e-9:
-                out.append((int(text[a]), int(item[a]), tiles))
+        found, first = windows(words, offsets, seeds.width)
+        near = np.minimum(np.searchsorted(seeds.hashes, found), len(seeds.hashes) - 1)
+        hits = np.flatnonzero(seeds.hashes[near] == found)
+        cuts = np.searchsorted(hits, first)
+        for text in np.flatnonzero(np.diff(cuts)).tolist():
+            hit = hits[cuts[text]:cuts[text + 1]]
+            for item in seeds.items_in(np.unique(found[hit]), wanted).tolist():
+                own = benchmark.words[benchmark.offsets[item]:benchmark.offsets[item + 1]]
+                runs, _ = windows(own, np.array([0, len(own)]), seeds.width)
+                starts = hit[np.isin(found[hit], runs)] - first[text]
+                # Only words in shared seeds can match; the word after each row of them parts it.
+                inside = np.unique(starts[:, None] + np.arange(seeds.width))
+                kept = np.union1d(inside, inside + 1)
+                kept = kept[kept < offsets[text + 1] - offsets[text]]
+                tiles = [(int(kept[start]), place, n) for start, place, n in greedy_tiles(
+                    words[offsets[text] + kept], own, seeds.width, np.isin(kept, inside))]
+                if sum(n for *_, n in tiles) >= wanted[item]:
+                    out.append((text, item, tiles))
     return out
 
 

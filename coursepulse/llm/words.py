@@ -98,6 +98,19 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return both[0], both[1]
 
 
+class RollingHash:
+    """Karp-Rabin hashes of all runs in a row of word hashes, each in constant time."""
+
+    def __init__(self, words: np.ndarray) -> None:
+        power, self._inverse = _powers(len(words) + 1)
+        self._sums = np.zeros(len(words) + 1, np.uint64)
+        np.cumsum(words * power[:-1], out=self._sums[1:])
+
+    def of(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """The hashes of the runs of ``length`` words that begin at ``starts``."""
+        return (self._sums[starts + length] - self._sums[starts]) * self._inverse[starts]
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and each text's first word (one offset more than texts)."""
     data, offsets = utf8_bytes(texts)

@@ -8,6 +8,7 @@ import math
 import os
 import random
 import struct
+import time
 from fractions import Fraction
 
 import numpy as np
@@ -124,9 +125,44 @@ def test_short_benchmark_items_drop_no_document(spark, tmp_path):
     assert {r.doc_id for r in kept.collect()} == {0, 2}
 
 
-def test_longest_tiles_come_first():
-    starts, places = np.array([0, 1, 2, 10]), np.array([0, 1, 2, 2])
-    assert contamination.greedy_tiles(starts, places, 3) == [(0, 0, 5)]
+def plain_tiles(text, item, width):
+    """Greedy tiling by trying every pair of places for every length."""
+    used, tiles = (set(), set()), []
+    for n in range(min(len(text), len(item)), width - 1, -1):
+        for i in range(len(text) - n + 1):
+            for j in range(len(item) - n + 1):
+                if (text[i:i + n] == item[j:j + n] and not used[0] & set(range(i, i + n))
+                        and not used[1] & set(range(j, j + n))):
+                    tiles.append((i, j, n))
+                    used[0].update(range(i, i + n))
+                    used[1].update(range(j, j + n))
+    return tiles
+
+
+def test_tiles_match_brute_force():
+    assert contamination.greedy_tiles(*[np.arange(5, dtype=np.uint64)] * 2, 3) == [(0, 0, 5)]
+    rng = random.Random(3)
+    for _ in range(60):
+        few = [f"w{i}" for i in range(rng.choice([1, 2, 4, 12]))]
+        texts = [rng.choices(few, k=rng.randrange(40)) for _ in range(4)]
+        items = [rng.choices(few, k=rng.randrange(25)) for _ in range(5)]
+        texts.append(["x", *items[0][12:], "x", *items[0][:12]])
+        index = contamination.index_items(list(range(5)), [" ".join(i) for i in items])
+        found = contamination.find_items(pa.array([" ".join(t) for t in texts]), index, 0.8)
+        expected = {}
+        for t, text in enumerate(texts):
+            for i, item in enumerate(items):
+                tiles = plain_tiles(text, item, min(len(item), contamination.MIN_WORDS) or 1)
+                if item and sum(n for *_, n in tiles) >= 0.8 * len(item):
+                    expected[t, i] = tiles
+        assert {(t, i): tiles for t, i, tiles in found} == expected
+
+
+def test_long_texts_of_one_word_are_tiled_quickly():
+    index = contamination.index_items([1], ["word " * 2000])
+    began = time.process_time()
+    found = contamination.find_items(pa.array(["word " * 20_000]), index, 0.8)
+    assert found == [(0, 0, [(0, 0, 2000)])] and time.process_time() - began < 2
 
 
 def test_phrase_fingerprints_see_the_neighbour(spark):
