@@ -6,6 +6,9 @@ could code with each other's dictionary share phrases, so the overlap of two phr
 sets tells their likeness.  A fingerprint keeps the smallest hash of the set in each of
 ``BINS`` equal parts of the hash range; equal bins of two fingerprints estimate the
 overlap.
+
+Words are separated by blanks.  In scripts that write none between words, each character
+counts as a word.
 """
 
 from __future__ import annotations
@@ -29,6 +32,9 @@ BINS = 128
 #: The value of a bin without phrases.
 EMPTY = 0xFFFF
 
+#: Characters of scripts without blanks between words.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+
 _RESULT = [("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string()),
            ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()),
            ("near_next", pa.float64())]
@@ -51,7 +57,7 @@ def phrase_hashes(words: list[int]) -> set[int]:
 
 def signatures(texts: pa.Array) -> np.ndarray:
     """One row of ``BINS`` numbers per text; a text without words has empty bins only."""
-    hashes, offsets = word_hashes(texts)
+    hashes, offsets = word_hashes(pc.replace_substring_regex(texts, UNSPACED, r" \0 "))
     words = (hashes >> np.uint64(3)).tolist()
     out = np.full((len(texts), BINS), EMPTY, np.uint16)
     for i, (first, end) in enumerate(zip(offsets, offsets[1:])):
