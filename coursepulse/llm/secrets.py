@@ -21,7 +21,10 @@ All steps are column expressions.  Texts are read once; only spans are shuffled.
 
 from __future__ import annotations
 
+import base64
 import math
+import os
+from collections import Counter
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -58,18 +61,10 @@ SYMBOLS = ascii_lowercase + ascii_uppercase + digits + "+/-_"
 #: How often a symbol of each of these classes is followed by one of each class in ordinary strings.
 CLASS_CHANGES = ((0.88, 0.04, 0.03, 0.05), (0.22, 0.68, 0.04, 0.06),
                  (0.06, 0.06, 0.78, 0.10), (0.50, 0.25, 0.20, 0.05))
-#: How rare each letter is after a, b, ... z and at a word's start: minus twice the logarithm of
-#: its probability as a base-36 digit, counted in word pieces of many languages.
-LETTER_PAIRS = (
-    "b766b9797a8464b7b454789b7a 49bb3ccb5ac4ab4cc5695bcc8c 5c8b4cc45b67cb3cb6956ccc9a "
-    "5bb82b9b3bc9a95bc66b69ac7a 6a65798a8ba674a8a346a8989b 4cbb45bc3cc6cc4bc5a65ccc9c "
-    "5bcb3c745cb7a65bc4796ccc8c 3bbb3cca4cc9984bc7957cbc7c 7857687bbb966358b755b7cab9 "
-    "4bba3bbb7b9bb93bcb9c3bccbc 5bbb2aa93ca7b66bc8577cac8c 4ba739ab4c94ab5acb777abc5c "
-    "36bc3bcc4ccb6a45cb8b6ccc8c 6b65593a6b8ab76bbb5489bc8b 9877a98a8b865377c466586a9b "
-    "4bbb4bb66cc5bb45c4767cccac bccccccc9ccacccccbcc0ccccc 4a873a8b4c89775ab86679bc7b "
-    "6b6b4ab65c989956ab536c9c9b 5b9c3bc43cc8ab5bc5666b9c7a 7767696a7ba564a7c445bacaab "
-    "4ccc1ccc3ccbcc5bcabcacccac 3bba3bc44cb9c64bc77bacac9c 5b5b5bc84ccbbc93ccc38bbb8c "
-    "57783b9b5bb66646c9468c8cba 4caa2cb84cb9a95bbbc76c8c56 5656667769876775a656887b9a").split()
+#: File of word pieces of many languages, whose letter pairs stand for ordinary strings.
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+#: Share of the probability that all letters have alike, so that no pair is impossible.
+FLOOR = 0.05
 
 _ORDER = {kind: i for i, kind in enumerate([f[0] for f in FORMS] + ["random"])}
 
@@ -117,9 +112,9 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def randomness(value: Column) -> Column:
+def randomness(value: Column, logs: Column) -> Column:
     """Test a string of key characters: the natural logarithm of the greatest probability
-    that an ordinary string looks as random.
+    that an ordinary string looks as random, by the ``logs`` of :func:`pair_logs`.
 
     It is 0 where a test rejects randomness, and null where the characters fit no encoding.
     """
@@ -132,14 +127,23 @@ def randomness(value: Column) -> Column:
     return F.when(encoding.isNotNull(), once(coded, lambda c: once(
         _sums(c["codes"], c["k"]), lambda s: F.when(
             _looks_uniform(s, c["k"].cast("double")),
-            F.least(F.lit(0.0), ordinary_log(characters) + (s["n"] - 1) * F.log(c["k"])
+            F.least(F.lit(0.0), ordinary_log(characters, logs) + (s["n"] - 1) * F.log(c["k"])
                     + math.log(len(ENCODINGS)))).otherwise(0.0))))
 
 
-def pair_logs() -> list[float]:
+def letter_chances(vocabulary: str) -> list[list[float]]:
+    """Probability of each letter after a, b, ... z and at a word's start, in a file of word pieces."""
+    with open(vocabulary, "rb") as file:
+        pieces = [base64.b64decode(line.split()[0]).decode("utf-8", "ignore").lower()
+                  for line in file if line.strip()]
+    pairs = Counter(pair for piece in pieces for pair in zip(piece, piece[1:]))
+    rows = [[pairs[before, letter] for letter in ascii_lowercase] for before in ascii_lowercase + " "]
+    return [[FLOOR / 26 + (1 - FLOOR) * n / max(1, sum(row)) for n in row] for row in rows]
+
+
+def pair_logs(vocabulary: str) -> Column:
     """Logarithms of the probability of each of ``SYMBOLS`` after each, in ordinary strings."""
-    weights = [[math.exp(-int(c, 36) / 2) for c in row] for row in LETTER_PAIRS]
-    letters = [[w / sum(row) for w in row] for row in weights]
+    letters = letter_chances(vocabulary)
     kinds = [0] * 26 + [1] * 26 + [2] * 10 + [3] * 4
     out = []
     for a, before in enumerate(kinds):
@@ -148,13 +152,12 @@ def pair_logs() -> list[float]:
             chance = (letters[a % 26 if goes_on else 26][b % 26] if kind < 2
                       else 1 / kinds.count(kind))
             out.append(math.log(CLASS_CHANGES[before][kind] * chance))
-    return out
+    return F.split(F.lit(" ".join(f"{x:.3f}" for x in out)), " ").cast("array<double>")
 
 
-def ordinary_log(characters: Column) -> Column:
+def ordinary_log(characters: Column, logs: Column) -> Column:
     """Logarithm of the probability that an ordinary string goes on like this after its first
     character."""
-    logs = F.split(F.lit(" ".join(f"{x:.3f}" for x in pair_logs())), " ").cast("array<double>")
     places = F.transform(characters, lambda c: F.instr(F.lit(SYMBOLS), c) - 1)
     return once(places, lambda at: F.aggregate(
         F.sequence(F.lit(1), F.size(at) - 1), F.lit(0.0),
@@ -207,22 +210,29 @@ def false_find_limits(tested: DataFrame, share: float = FALSE_SHARE) -> DataFram
             .groupBy("size_class").agg((F.max("step") / 10).alias("limit")))
 
 
-def find_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
+def find_secrets(documents: DataFrame, text: str = "text",
+                 vocabulary_folder: str | None = None) -> DataFrame:
     """Add ``spans`` to every row: an array of ``start``, ``kind`` (0 assign, 1 access,
     2 hex, 3 random) and ``end``, in code points, end exclusive, in that order.
 
     Random strings that touch a known form are not listed again, and where two of them overlap,
     the later one is listed from the end of the earlier one.  A null or empty text has
     no spans; repeated rows keep their own; the text column is dropped and one named
-    ``spans`` replaced.  An empty table gives an empty result.
+    ``spans`` replaced; all others stay.  An empty table gives an empty result.
+
+    The driver counts the letter pairs of ordinary strings in the file ``VOCABULARY`` of
+    ``vocabulary_folder`` (if not given: of ``TOKENIZER_DIR``).
     """
-    kept = [c for c in documents.columns if c not in (text, "spans", "row", "kind", "start", "end", "value")]
+    logs = pair_logs(os.path.join(vocabulary_folder or os.environ["TOKENIZER_DIR"], VOCABULARY))
+    names = {f"input_{i}": c for i, c in enumerate(documents.columns) if c not in (text, "spans")}
+    kept = list(names)  # names of their own, so that none meets a working column
     random = _ORDER["random"]
-    found = find_spans(documents.select(*kept, text), text)
+    found = find_spans(documents.select(
+        *[F.col(f"`{c}`").alias(name) for name, c in names.items()], F.col(text).alias("text")))
     tested = cut_lineage(found.select(
         "row", *kept, "kind", "start", "end", F.floor(F.log2(F.length("value"))).alias("size_class"),
         F.xxhash64("value").alias("value_hash"),
-        F.when(F.col("kind") == random, randomness(F.col("value"))).alias("log_p")), "secret-spans")
+        F.when(F.col("kind") == random, randomness(F.col("value"), logs)).alias("log_p")), "secret-spans")
     limits = false_find_limits(tested.where("log_p is not null"))
 
     by_start = Window.partitionBy("row").orderBy("start")
@@ -245,7 +255,7 @@ def find_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
     return (listed.groupBy("row")
             .agg(*[F.first(c).alias(c) for c in kept],
                  F.array_sort(F.collect_list(span)).alias("spans"))
-            .drop("row"))
+            .select(*[F.col(name).alias(c) for name, c in names.items()], "spans"))
 
 
 def written(spans: Column) -> Column:

@@ -179,6 +179,15 @@ def test_phrase_fingerprints_see_the_neighbour(spark):
     assert phrases.compare_neighbours(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_texts_without_blanks_are_compared_by_their_characters():
+    rng = random.Random(5)
+    text = "".join(chr(rng.randrange(0x4E00, 0x5200)) for _ in range(600))  # made up, says nothing
+    other = "".join(chr(rng.randrange(0x4E00, 0x5200)) for _ in range(600))
+    own, edited, strange = phrases.signatures(pa.array([text, text[:590] + other[:10], other]))
+    assert phrases.likeness(own[None], edited[None])[0] > 0.8
+    assert phrases.likeness(own[None], strange[None])[0] < 0.5
+
+
 def test_known_and_random_secrets(spark):
     key = "Qm9vR2x5c3RhbDk4N2hHc2RrZkpLSEZEczdmNnNkRmtqaA"
     texts = ["é API_key: 'abc123' secret=token:abcdefg", None, "", f"{key} HelloWorldHelloWorld2HelloWorld",
@@ -189,6 +198,16 @@ def test_known_and_random_secrets(spark):
     assert secrets.find_secrets(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_secret_scans_keep_all_other_columns(spark):
+    # The password is made up for the test.
+    names = ["start", "kind", "end", "value", "row", "m", "input_0", "log_p", "a.b"]
+    df = spark.createDataFrame([(*range(9), "password=abc123", "old")], [*names, "body", "spans"])
+    row = secrets.find_secrets(df, "body").first()
+    assert row.asDict(True) == {**dict(zip(names, range(9))),
+                                "spans": [{"start": 0, "kind": 0, "end": 15}]}
+    assert secrets.find_secrets(df.select("body"), "body").columns == ["spans"]
+
+
 def whole_finds(spark, keys, other=()):
     """Whether each key is found as a whole, each in a text of its own beside other texts."""
     rows = secrets.find_secrets(documents(spark, [*keys, *other])).orderBy("doc_id").collect()
