@@ -265,13 +265,17 @@ def written(spans: Column) -> Column:
         ":", names[s["kind"]], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def number_of(spans: Column, kind: str) -> Column:
+    """How many of the spans are of a kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == _ORDER[kind])).cast("long")
+
+
 def scan_documents(spark: SparkSession, tables_root: str) -> DataFrame:
     """Secrets of every document: counts of the known forms, and all spans."""
     documents = spark.read.parquet(f"{tables_root}/documents.parquet").select("doc_id", "text")
     spans = F.col("spans")
     known = F.filter(spans, lambda s: s["kind"] < _ORDER["random"])
-    counts = [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for k, (kind, *_) in enumerate(FORMS)]
+    counts = [number_of(spans, kind).alias(f"n_{kind}") for kind, *_ in FORMS]
     return find_secrets(documents).select(
         "doc_id", *counts, F.sha2(written(known), 256).alias("base_sha256"),
         written(spans).alias("spans"))

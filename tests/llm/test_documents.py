@@ -198,6 +198,15 @@ def test_known_and_random_secrets(spark):
     assert secrets.find_secrets(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_secret_scans_count_each_known_form(spark, tmp_path):
+    # The credentials are made up for the test.
+    assigned, access, digits = "token=zyxwvu", "AKIA" + "Z9" * 8, "0a" * 12
+    texts = [f"{assigned} {assigned}", f"{access} {digits} {digits}", f"{digits} {assigned} {access}", None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = secrets.scan_documents(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_assign, r.n_access, r.n_hex) for r in rows] == [(2, 0, 0), (0, 1, 2), (1, 1, 1), (0, 0, 0)]
+
+
 def test_secret_scans_keep_all_other_columns(spark):
     # The password is made up for the test.
     names = ["start", "kind", "end", "value", "row", "m", "input_0", "log_p", "a.b"]
