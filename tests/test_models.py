@@ -127,3 +127,28 @@ def test_course_clusters_obey_kmeans_laws(spark):
         assert features.exceptAll(clustered.select(*feature_cols)).count() == 0
         _check_kmeans_laws(clustered.select("course_id", "student_id", "cluster").toPandas(),
                            z.select("course_id", "student_id", "feature", "z").toPandas())
+
+
+def test_cluster_cost_and_vectors_match_the_long_z_scores(spark):
+    from coursepulse.operators import clustering, prepare
+    rng = random.Random(3)
+    rows = [(i % 3, f"s{i}", i % 2, *[None if f == prepare.QUIZ_DURATION and i % 5 == 0
+                                      else float(rng.randint(0, 9)) if i % 3 else 1.0
+                                      for f in ANALYSED_FEATURES]) for i in range(60)]
+    features = spark.createDataFrame(rows, "course_id bigint, student_id string, cluster int, "
+                                     + ", ".join(f"{f} double" for f in ANALYSED_FEATURES))
+    by = ["course_id"]
+    z = prepare.standardize(prepare.model_inputs(features, by), by).toPandas()
+    wide = z.pivot(index=by + ["student_id"], columns="feature", values="z")
+    vectors = {(r.course_id, r.student_id): r.x for r in prepare.standard_vectors(features, by).collect()}
+    assert set(vectors) == set(wide.index)
+    for key, row in wide.iterrows():
+        want = [row[f] for f in ANALYSED_FEATURES if f in row and not math.isnan(row[f])]
+        assert len(want) == len(vectors[key])
+        assert all(math.isclose(a, b, abs_tol=1e-9) for a, b in zip(want, vectors[key])), key
+    cluster = {r[1]: r[2] for r in rows}
+    groups = z.groupby(["course_id", z.student_id.map(cluster), "feature"]).z
+    want = ((z.z - groups.transform("mean")) ** 2).groupby(z.course_id).sum()
+    got = {r.course_id: r.cost for r in clustering.within_cluster_cost(features, by).collect()}
+    assert set(got) == {0, 1, 2}
+    assert all(math.isclose(got[c], want.get(c, 0.0), abs_tol=1e-9) for c in got)
