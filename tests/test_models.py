@@ -4,8 +4,10 @@ import math
 import random
 from collections import Counter
 
+import pytest
+
 from coursepulse.operators.features import ANALYSED_FEATURES
-from coursepulse.operators.tree import grow_trees
+from coursepulse.operators.tree import SMALL_NODE_ROWS, grow_trees
 
 FEATURES = ["assignments_submitted", "submissions_late", "posts_created"]
 
@@ -44,7 +46,8 @@ def _brute_tree(rows, node=0, depth=0, out=None):
     return out
 
 
-def test_grouped_trees_match_exhaustive_search(spark):
+@pytest.mark.parametrize("small_node_rows", [12, SMALL_NODE_ROWS])
+def test_grouped_trees_match_exhaustive_search(spark, small_node_rows):
     rng = random.Random(7)
     students = []
     for course in (1, 2, 3):
@@ -68,7 +71,7 @@ def test_grouped_trees_match_exhaustive_search(spark):
     values = spark.createDataFrame(
         [(r["course_id"], r["student_id"], f, r[f]) for r in students for f in FEATURES],
         "course_id bigint, student_id string, feature string, value double")
-    nodes, leaves = grow_trees(labels, values, ["course_id"])
+    nodes, leaves = grow_trees(labels, values, ["course_id"], small_node_rows)
 
     got = {}
     for r in nodes.collect():
