@@ -132,6 +132,19 @@ def test_course_clusters_obey_kmeans_laws(spark):
                            z.select("course_id", "student_id", "feature", "z").toPandas())
 
 
+def test_small_groups_are_clustered_like_large_ones(spark):
+    from coursepulse.operators.clustering import kmeans2
+    rng = random.Random(5)
+    rows = [(g, f"s{i}", [rng.gauss(3.0 * (i % 2), 1.0), rng.gauss(0.0, 1.0)] if g else [1.0, 2.0])
+            for g in range(4) for i in range(10 + 20 * g)]
+    points = spark.createDataFrame(rows, "course_id bigint, student_id string, x array<double>")
+    one, mixed = ({(r.course_id, r.student_id): r.cluster for r in
+                   kmeans2(points, ["course_id"], small_group_points=n).collect()} for n in (100, 30))
+    assert one == mixed and len(one) == len(rows)
+    assert {g: {c for (of, _), c in one.items() if of == g} for g in range(4)} == {
+        0: {0}, 1: {0, 1}, 2: {0, 1}, 3: {0, 1}}
+
+
 def test_cluster_cost_and_vectors_match_the_long_z_scores(spark):
     from coursepulse.operators import clustering, prepare
     rng = random.Random(3)
