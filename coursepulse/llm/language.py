@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.llm.words import distinct_words, remembered, text_slices
+from coursepulse.llm.words import distinct_words, forget, remembered, text_slices
 from coursepulse.session import cut_lineage
 
 #: File of the vocabulary below the tokenizer folder: one base64 piece and its rank per line.
@@ -186,6 +186,7 @@ class LanguageModel:
 
 
 def _labelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forget()
     for batch in batches:
         for part in text_slices(batch, "text", SLICE_BYTES):
             words, codes, offsets = distinct_words(part["text"])

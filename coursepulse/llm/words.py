@@ -51,12 +51,17 @@ def remembered(key: Any, make: Callable[[], Any]) -> Any:
     one operator has remembered makes room for the next.
     """
     if key not in _remembered:
-        _remembered.clear()
-        release_memory()
+        forget()
         _remembered[key] = make()
     return _remembered[key]
 
 
+def forget() -> None:
+    """Make room for a task that needs nothing of what this Python worker remembers."""
+    _remembered.clear()
+    release_memory()
+
+
 def release_memory() -> None:
     """Give back memory that no array needs any more; waiting Python workers would keep it."""
     pa.default_memory_pool().release_unused()

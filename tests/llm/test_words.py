@@ -41,3 +41,19 @@ def test_slices_cover_the_batch():
     parts = list(words.text_slices(batch, "t", 4))
     assert [x for p in parts for x in p["t"].to_pylist()] == batch["t"].to_pylist()
     assert len(parts) > 1
+
+
+def test_a_worker_forgets_when_other_tasks_need_room():
+    made = []
+    for _ in range(2):
+        words.remembered("encoder", lambda: made.append(1))
+    words.forget()
+    words.remembered("encoder", lambda: made.append(1))
+    assert len(made) == 2
+
+
+def test_counting_labelled_words_frees_what_other_tasks_remembered():
+    from coursepulse.llm.language import _labelled_words
+    words.remembered("encoder", lambda: "large")
+    assert list(_labelled_words(iter([]))) == []
+    assert words.remembered("encoder", lambda: "made again") == "made again"
