@@ -57,6 +57,16 @@ def test_publish_replaces_only_listed_courses(spark):
     assert read_current(spark, path, "course_id", batch).count() == 2
 
 
+def test_many_courses_share_files(spark):
+    path = scratch_path(spark, "publish_test")
+    first = spark.range(300).selectExpr("id AS course_id", "'a' AS v")
+    publish(spark, first, path, folders=False)
+    batch = spark.createDataFrame([(7, "z"), (7, "y")], "course_id bigint, v string")
+    out = publish(spark, batch, path, spark.createDataFrame([(8,)], "course_id bigint"), folders=False)
+    assert len(out.inputFiles()) < 20
+    _same_multiset(out, first.where("course_id not in (7, 8)").unionByName(batch))
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.1"])
 def test_resume_interrupted_runs(spark, scale):
     root = data_root(scale)
