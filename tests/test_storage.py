@@ -8,6 +8,7 @@ from coursepulse.plans import storage
 from coursepulse.session import scratch_path
 from coursepulse.sinks.csv import read_features_csv, write_features_csv
 from coursepulse.sinks.batches import read_current
+from coursepulse.sinks.results import read_by_course, write_by_course
 from coursepulse.sinks.staging import publish, write_staging
 from coursepulse.sources.tables import Tables
 from oracle import assert_same_rows, data_root
@@ -67,6 +68,19 @@ def test_many_courses_share_files(spark):
     _same_multiset(out, first.where("course_id not in (7, 8)").unionByName(batch))
 
 
+def test_folders_of_small_courses_are_made_by_several_tasks(spark):
+    path = scratch_path(spark, "results_test")
+    rows = spark.createDataFrame([(i % 40, i) for i in range(80)], "course_id bigint, v bigint")
+    write_by_course(rows, path)
+    written = read_by_course(spark, path, rows)
+    _same_multiset(written, rows)
+    assert len({file.rsplit("/", 1)[1].split("-")[1] for file in written.inputFiles()}) > 2
+
+    again = spark.createDataFrame([(7, -1)], "course_id bigint, v bigint")
+    write_by_course(again, path, keep_others=True)
+    _same_multiset(read_by_course(spark, path, rows), rows.where("course_id <> 7").unionByName(again))
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.1"])
 def test_resume_interrupted_runs(spark, scale):
     root = data_root(scale)
